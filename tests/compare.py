@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
 import duckdb
-import pandas as pd
 
 TABLES = ("motion_samples", "sensor_lines", "sensor_files", "wear_devices", "activity_codes")
 
@@ -16,62 +16,69 @@ def data_root(sf: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], sf)
 
 
-def duckdb_frame(root: str, sql: str) -> pd.DataFrame:
+class Result:
+    """Column names and rows of a query result."""
+
+    def __init__(self, columns, rows):
+        self.columns = list(columns)
+        self.rows = [tuple(r) for r in rows]
+
+    def __len__(self):
+        return len(self.rows)
+
+
+def duckdb_result(root: str, sql: str) -> Result:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = os.path.join(root, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchdf()
+    cur = con.execute(sql)
+    return Result([d[0] for d in cur.description], cur.fetchall())
 
 
-def spark_frame(df) -> pd.DataFrame:
-    return df.toPandas()
+def spark_result(df) -> Result:
+    return Result(df.columns, df.collect())
 
 
 def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
+    if isinstance(v, float) and math.isnan(v):
+        return "NaN"
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
-    if hasattr(v, "item"):
-        v = v.item()
-        if isinstance(v, float) and math.isnan(v):
-            return "NaN"
-    if isinstance(v, pd.Timestamp):
-        return v.tz_localize(None) if v.tzinfo else v
+    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
+        return _norm(v.item())
     return v
 
 
-def _rows(frame: pd.DataFrame, columns):
-    out = []
-    for rec in frame[list(columns)].itertuples(index=False, name=None):
-        out.append(tuple(None if (not isinstance(x, str) and pd.isna(x) and not (isinstance(x, float) and math.isnan(x)))
-                         else _norm(x) for x in rec))
-    return out
-
-
 def _key(row):
-    return tuple((0, "") if x is None else (1, str(x)) if isinstance(x, str) else (2, round(float(x), 6))
-                 if isinstance(x, (int, float)) and not isinstance(x, bool) else (3, str(x)) for x in row)
-
-
-def assert_same(actual: pd.DataFrame, expected: pd.DataFrame, rel: float = 1e-9, abs_tol: float = 1e-9):
-    """Same columns, same multiset of rows; floats compared with a tolerance."""
-    assert list(actual.columns) == list(expected.columns), (list(actual.columns), list(expected.columns))
+    out = []
+    for x in row:
+        if x is None:
+            out.append((0, ""))
+        elif isinstance(x, bool):
+            out.append((1, str(x)))
+        elif isinstance(x, (int, float)):
+            out.append((2, round(float(x), 6)))
+        else:
+            out.append((3, str(x)))
+    return tuple(out)
+
+
+def assert_same(actual: Result, expected: Result, rel: float = 1e-9, abs_tol: float = 1e-9):
+    """Same columns and the same multiset of rows; floats compared with a tolerance."""
+    assert actual.columns == expected.columns, (actual.columns, expected.columns)
     assert len(actual) == len(expected), (len(actual), len(expected))
-    cols = list(expected.columns)
-    a = sorted(_rows(actual, cols), key=_key)
-    e = sorted(_rows(expected, cols), key=_key)
+    a = sorted(([_norm(x) for x in r] for r in actual.rows), key=_key)
+    e = sorted(([_norm(x) for x in r] for r in expected.rows), key=_key)
     for ra, re_ in zip(a, e):
-        for c, x, y in zip(cols, ra, re_):
-            if isinstance(x, float) or isinstance(y, float):
-                if x is None or y is None or x == "NaN" or y == "NaN":
-                    assert x == y, (c, ra, re_)
-                else:
-                    assert math.isclose(float(x), float(y), rel_tol=rel, abs_tol=abs_tol), (c, ra, re_)
+        for c, x, y in zip(actual.columns, ra, re_):
+            if isinstance(x, float) and isinstance(y, (int, float)) and not isinstance(y, bool):
+                assert math.isclose(x, float(y), rel_tol=rel, abs_tol=abs_tol), (c, ra, re_)
+            elif isinstance(y, float) and isinstance(x, (int, float)) and not isinstance(x, bool):
+                assert math.isclose(float(x), y, rel_tol=rel, abs_tol=abs_tol), (c, ra, re_)
             else:
                 assert x == y, (c, ra, re_)
