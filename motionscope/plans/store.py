@@ -81,3 +81,23 @@ def mark_committed(spark: SparkSession, folder: str) -> None:
     """Create the marker that makes a fully written snapshot visible to readers."""
     fs, path = _fs_and_path(spark, folder.rstrip("/") + "/" + MARKER)
     fs.create(path, True).close()
+
+
+def write_snapshot(df: DataFrame, table: str, version: int, partition_by: Sequence[str] = ()) -> str:
+    """Write ``df`` as complete snapshot ``version`` of ``table`` and mark it committed."""
+    target = snapshot_path(table, version)
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(target)
+    mark_committed(df.sparkSession, target)
+    return target
+
+
+def read_latest(spark: SparkSession, table: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """The highest committed snapshot of ``table``, or None when there is none."""
+    found = versions(spark, table)
+    if not found:
+        return None
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(snapshot_path(table, found[-1]))
