@@ -8,7 +8,7 @@ from motionscope.session import checkpoint_root
 
 
 def checkpoint_small(df: DataFrame) -> DataFrame:
-    """Write a small result to the session's checkpoint folder and read it back.
+    """Write an intermediate result to the session's checkpoint folder and read it back.
 
     The reliable checkpoint survives the loss of executors and ends the
     lineage, so sorts and caches behind the result can be released.
