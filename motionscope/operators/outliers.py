@@ -38,6 +38,12 @@ def iqr_outliers(df: DataFrame, by: Sequence[str] = ("activity",), sensors: Sequ
     return out.drop(*[f"{s}_{e}" for s in sensors for e in ("lower", "upper")])
 
 
+def split_outliers(flagged: DataFrame, flag: str = "is_outlier") -> tuple[DataFrame, DataFrame]:
+    """The inlier rows and the outlier rows of a flagged table; every row lands in exactly one."""
+    is_out = F.coalesce(F.col(flag), F.lit(False))
+    return flagged.where(~is_out), flagged.where(is_out)
+
+
 def outlier_density(flagged: DataFrame, by: Sequence[str], flag: str = "is_outlier") -> DataFrame:
     """Rows, flagged rows and their percentage per group."""
     by = list(by)

@@ -78,7 +78,8 @@ SELECT count(*) AS n_total, CAST(coalesce(count(*) FILTER (WHERE is_outlier), 0)
 def iqr_outlier_rows(spark: SparkSession, root: str, device: int = RIGHT_WRIST) -> DataFrame:
     """The device's rows that are IQR outliers in any magnitude, with their magnitudes."""
     flagged = outliers.iqr_outliers(_device(spark, root, device), by=["activity"])
-    return flagged.where(F.col("is_outlier")).select("sample_id", "activity", "acc_norm", "gyro_norm", "mag_norm")
+    _, outlying = outliers.split_outliers(flagged)
+    return outlying.select("sample_id", "activity", "acc_norm", "gyro_norm", "mag_norm")
 
 
 IQR_OUTLIER_ROWS_SQL = _DEVICE_FLAGS + "\nSELECT sample_id, activity, acc_norm, gyro_norm, mag_norm FROM flagged WHERE is_outlier"
@@ -87,7 +88,8 @@ IQR_OUTLIER_ROWS_SQL = _DEVICE_FLAGS + "\nSELECT sample_id, activity, acc_norm,
 def iqr_inlier_rows(spark: SparkSession, root: str, device: int = RIGHT_WRIST) -> DataFrame:
     """The device's rows that are not IQR outliers in any magnitude."""
     flagged = outliers.iqr_outliers(_device(spark, root, device), by=["activity"])
-    return flagged.where(~F.col("is_outlier")).select("sample_id", "activity", "acc_norm", "gyro_norm", "mag_norm")
+    inlying, _ = outliers.split_outliers(flagged)
+    return inlying.select("sample_id", "activity", "acc_norm", "gyro_norm", "mag_norm")
 
 
 IQR_INLIER_ROWS_SQL = _DEVICE_FLAGS + "\nSELECT sample_id, activity, acc_norm, gyro_norm, mag_norm FROM flagged WHERE NOT is_outlier"

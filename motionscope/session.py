@@ -15,6 +15,8 @@ def build_session(master: str | None = None, app_name: str = "motionscope",
 
     Adaptive execution re-plans joins and coalesces partitions from runtime
     sizes, and splits skewed join partitions; the web UI stays off.
+    Streaming state lives in RocksDB: de-duplication keeps every reading
+    key seen, which outgrows executor memory on a long landing stream.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -28,6 +30,8 @@ def build_session(master: str | None = None, app_name: str = "motionscope",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from motionscope.operators import features, outliers, readings
 from motionscope.plans.store import read_snapshot, snapshot_path, upsert_readings, versions
 from motionscope.schema import SAMPLE_SCHEMA
+from motionscope.sources import sensor_tree
 from motionscope.streaming import jobs
 from motionscope.streaming.jobs import StreamPaths
 from tests.compare import assert_same, data_root, spark_result
@@ -142,3 +143,26 @@ def test_streamed_zscore_flags_equal_batch(spark, scratch_dir):
     device = features.add_magnitudes(features.filter_device(spark.read.parquet(source), 2))
     batch = outliers.zscore_outliers(device, 3.0, by=["activity"]).select("sample_id", "activity", "is_outlier")
     assert_same(spark_result(streamed), spark_result(batch))
+
+
+def test_streamed_line_ingest_survives_restarts(spark, scratch_dir):
+    root = data_root("odd")
+    lines = spark.read.parquet(os.path.join(root, "sensor_lines.parquet"))
+    files = spark.read.parquet(os.path.join(root, "sensor_files.parquet"))
+    landing = os.path.join(scratch_dir, "all")
+    # Delivery order is only roughly file order: land the lines in a shuffled order, four files.
+    lines.repartitionByRange(4, F.xxhash64("line_id")).write.parquet(landing)
+    names = sorted(f for f in os.listdir(landing) if f.endswith(".parquet"))
+    inbox = os.path.join(scratch_dir, "inbox")
+    os.makedirs(inbox)
+    paths = StreamPaths(os.path.join(scratch_dir, "ckpt"), os.path.join(scratch_dir, "out"))
+    for batch in (names[:1], names[1:3], names[3:], []):
+        for n in batch:
+            os.link(os.path.join(landing, n), os.path.join(inbox, n))
+        jobs.run_ingest_sensor_lines(spark, inbox, files, paths, max_files_per_trigger=1)
+    streamed = jobs.read_ingested_samples(spark, paths)
+    batch = sensor_tree.accepted_samples(sensor_tree.device_file_lines(lines, files))
+    assert_same(spark_result(streamed), spark_result(batch))
+    quarantined = jobs.read_ingested_quarantine(spark, paths)
+    assert_same(spark_result(quarantined), spark_result(sensor_tree.rejected_lines(
+        sensor_tree.device_file_lines(lines, files))))
