@@ -76,15 +76,17 @@ def approx_distinct_readings(df: DataFrame, by: Sequence[str] = ("device_id",),
 
 def sampling_gaps(df: DataFrame, by: Sequence[str] = ("source_file",), clock: str = "ts_raw",
                   step: float = NOMINAL_STEP_MS, gap_factor: float = 1.5,
-                  bucket_span: float = 60_000.0) -> DataFrame:
+                  bucket_steps: int = 3072) -> DataFrame:
     """Clock span, gap count and largest step of each file's distinct clock values.
 
-    Consecutive values are compared inside fixed clock buckets (one minute
-    by default), so a long recording is split over many tasks; the step
+    Consecutive values are compared inside fixed clock buckets of
+    ``bucket_steps`` nominal steps (one minute at 51.2 Hz), so a long
+    recording is split over many tasks whatever the clock's unit; the step
     across each bucket boundary is then taken from a small table holding the
     first and last value of every bucket.
     """
     by = list(by)
+    bucket_span = float(step * bucket_steps)
     limit = F.lit(float(step * gap_factor))
     ticks = df.select(*by, F.col(clock).alias("_t")).where(F.col("_t").isNotNull()).distinct()
     ticks = ticks.withColumn("_b", F.floor(F.col("_t") / F.lit(float(bucket_span))).cast("bigint"))

@@ -167,3 +167,42 @@ def test_dense_cluster_with_sparse_border(spark):
     _, core, noise = _brute_dbscan(xyz, 0.5, 20)
     assert [r["is_core"] for r in rows] == list(core)
     assert [r["is_outlier"] for r in rows] == list(noise)
+
+
+def _subset_axes(root):
+    import pandas as pd
+    df = pd.read_parquet(f"{root}/motion_samples.parquet",
+                         columns=["sample_id", "device_id", "activity", "acc_x", "acc_y", "acc_z"])
+    df = df[(df.device_id == 2) & (df.activity == 4)].dropna(subset=["acc_x", "acc_y", "acc_z"])
+    return df.sort_values("sample_id")
+
+
+def test_lowest_id_job_follows_its_rule_on_real_samples(spark):
+    from motionscope.plans import cluster_jobs
+    from tests.compare import data_root
+    subset = _subset_axes(data_root("sf0.001"))
+    expected = _lloyd_first(subset[["acc_x", "acc_y", "acc_z"]].to_numpy(), 8)
+    got = {r["sample_id"]: r["cluster"] for r in cluster_jobs.kmeans_lloyd_first_points(spark, data_root("sf0.001")).collect()}
+    assert [got[i] for i in subset["sample_id"]] == list(expected)
+    flags = cluster_jobs.small_cluster_flags_from_labels(spark, data_root("sf0.001")).collect()
+    n = len(flags)
+    sizes = {}
+    for r in flags:
+        sizes[r["cluster"]] = sizes.get(r["cluster"], 0) + 1
+    assert all(r["cluster_size"] == sizes[r["cluster"]] for r in flags)
+    assert all(r["is_outlier"] == (sizes[r["cluster"]] < n * (1.0 / 100.0)) for r in flags)
+
+
+def test_label_jobs_give_converged_labellings_on_real_samples(spark):
+    from motionscope.plans import cluster_jobs
+    from tests.compare import data_root
+    root = data_root("sf0.001")
+    subset = _subset_axes(root)
+    xyz = subset[["acc_x", "acc_y", "acc_z"]].to_numpy()
+    rows = {r["sample_id"]: r for r in cluster_jobs.kmeans_labels(spark, root).collect()}
+    centres = {r["cluster"]: (r["cx"], r["cy"], r["cz"]) for r in rows.values()}
+    labels = [rows[i]["cluster"] for i in subset["sample_id"]]
+    _check_labelling(xyz[[lab in centres for lab in labels]], labels, centres, 8)
+    per_group = cluster_jobs.kmeans_per_group(spark, root).collect()
+    assert len({r["sample_id"] for r in per_group}) == len(per_group)
+    assert all(0 <= r["cluster"] < 8 for r in per_group)

@@ -45,7 +45,7 @@ def test_sampling_gaps_across_bucket_edges(spark):
     ticks = [0.0, 19.53125, 39.0625, 100.0, 119.53125, 1000.0, 1000.0]
     rows = [_sample(i, t) for i, t in enumerate(ticks)]
     df = spark.createDataFrame(rows, SAMPLE_SCHEMA)
-    r = readings.sampling_gaps(df, bucket_span=50.0).first()
+    r = readings.sampling_gaps(df, bucket_steps=3).first()
     assert (r["n_readings"], r["first_ts"], r["last_ts"], r["n_gaps"], r["max_step"]) == (6, 0.0, 1000.0, 2, 880.46875)
     single = readings.sampling_gaps(spark.createDataFrame([_sample(1, 5)], SAMPLE_SCHEMA)).first()
     assert single["max_step"] is None and single["n_gaps"] == 0
