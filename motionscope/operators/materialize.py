@@ -1,17 +1,20 @@
-"""Cutting lineage of small intermediate results."""
+"""Cutting the lineage of intermediate results."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from motionscope.session import checkpoint_root
+from motionscope.session import new_work_dir
 
 
-def checkpoint_small(df: DataFrame) -> DataFrame:
-    """Write an intermediate result to the session's checkpoint folder and read it back.
+def checkpoint_small(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write an intermediate result as a Parquet table below the checkpoint folder and read it back.
 
-    The reliable checkpoint survives the loss of executors and ends the
-    lineage, so sorts and caches behind the result can be released.
+    The table lives in the shared folder named by ``spark.checkpoint.dir``,
+    so it survives the loss of executors, and the returned DataFrame starts
+    a fresh, short plan.  One write job computes the input once, where an
+    RDD checkpoint of an uncached input computes it twice.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_work_dir(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
