@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from motionscope.operators import readings
-from motionscope.plans.store import read_snapshot, upsert_readings
+from motionscope.plans.store import read_store, upsert_readings
 from motionscope.session import new_work_dir
 from motionscope.sources.tables import samples
 
@@ -30,7 +30,7 @@ def merge_sample_deliveries(spark: SparkSession, root: str, store: str | None =
     """Upsert all landed rows into a sample store and return its content: one row per reading."""
     store = store or new_work_dir(spark, "sample_store")
     upsert_readings(spark, store, samples(spark, root))
-    return read_snapshot(spark, store)
+    return read_store(spark, store)
 
 
 MERGE_SAMPLE_DELIVERIES_SQL = """SELECT participant_id, device_id, ts_raw, sample_id, acc_x, acc_y, acc_z,

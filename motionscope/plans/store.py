@@ -1,10 +1,18 @@
-"""A sample store kept as numbered Parquet snapshots.
-
-Each upsert writes a complete new snapshot ``v=<n>`` (partitioned by
-device) from the previous one and the incoming rows, and marks it complete
-with a ``_COMMITTED`` file once the write has finished.  Readers take the highest complete snapshot,
-so a failed write is never seen, and replaying an upsert under the same
-number rewrites that snapshot from the same inputs: reruns are idempotent.
+"""The sample store, and committed snapshots of small streaming results.
+
+The sample store holds one row per reading, partitioned by device,
+participant and an hour of the device clock.  An upsert reads only the
+partitions that its rows fall in (a semi-join on the partition columns lets
+Spark prune the rest), keeps the latest-landed row of each reading, stages
+the merged partitions and then replaces exactly those partitions with a
+dynamic overwrite.  The cost of an upsert follows the partitions it
+touches, not the size of the store.  Merging is idempotent, so a retried or
+replayed upsert, even after a failure that replaced only some partitions,
+leaves the same content.
+
+Small complete results of streaming queries are written as numbered
+snapshots ``v=<n>`` marked complete by a ``_COMMITTED`` file; readers take
+the highest complete one.
 """
 
 from __future__ import annotations
@@ -12,15 +20,29 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from motionscope.operators.joins import join_small
 from motionscope.operators.readings import latest_per_reading
 from motionscope.schema import READING_KEY, SAMPLE_SCHEMA
+from motionscope.session import new_work_dir
 
 MARKER = "_COMMITTED"
 
 STORE_COLUMNS = tuple(READING_KEY) + tuple(c for c in SAMPLE_SCHEMA.names if c not in READING_KEY)
 
+# Partition columns of the sample store; clock_bucket is floor(ts_raw / CLOCK_BUCKET).
+STORE_PARTITIONS = ("device_id", "participant_id", "clock_bucket")
+# One hour of a millisecond device clock.
+CLOCK_BUCKET = 3_600_000.0
+# Most touched partitions read by their folders; beyond it the store is filtered by a join.
+TOUCHED_FOLDER_LIMIT = 20_000
+# Folder name Spark gives a null partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+STORE_SCHEMA = T.StructType(SAMPLE_SCHEMA.fields + [T.StructField("clock_bucket", T.LongType())])
+
 
 def _fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -28,9 +50,14 @@ def _fs_and_path(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def versions(spark: SparkSession, store: str) -> list[int]:
-    """Numbers of the complete snapshots of a store, ascending."""
-    fs, root = _fs_and_path(spark, store)
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_and_path(spark, path)
+    return fs.exists(hpath)
+
+
+def versions(spark: SparkSession, table: str) -> list[int]:
+    """Numbers of the complete snapshots of a snapshot table, ascending."""
+    fs, root = _fs_and_path(spark, table)
     if not fs.exists(root):
         return []
     found = []
@@ -43,38 +70,61 @@ def versions(spark: SparkSession, store: str) -> list[int]:
     return sorted(found)
 
 
-def snapshot_path(store: str, version: int) -> str:
-    return f"{store.rstrip('/')}/v={version:010d}"
+def snapshot_path(table: str, version: int) -> str:
+    return f"{table.rstrip('/')}/v={version:010d}"
 
 
-def read_snapshot(spark: SparkSession, store: str, schema: T.StructType = SAMPLE_SCHEMA,
-                  before: int | None = None) -> DataFrame | None:
-    """The latest complete snapshot (below ``before`` when given), or None for an empty store."""
-    found = [v for v in versions(spark, store) if before is None or v < before]
-    if not found:
+def read_store(spark: SparkSession, store: str) -> DataFrame | None:
+    """The content of a sample store: one row per reading, or None for a store never written."""
+    if not _exists(spark, store):
+        return None
+    return spark.read.schema(STORE_SCHEMA).parquet(store).select(*STORE_COLUMNS)
+
+
+def _touched_partitions(spark: SparkSession, store: str, touched: DataFrame) -> DataFrame | None:
+    """The store rows of the partitions listed in ``touched``, reading only those folders.
+
+    The touched partitions are counted first; up to ``TOUCHED_FOLDER_LIMIT``
+    their folders are read directly, beyond it the store is scanned and
+    filtered by a join on the partition columns.
+    """
+    parts = list(STORE_PARTITIONS)
+    touched = touched.persist()
+    if touched.count() > TOUCHED_FOLDER_LIMIT:
+        current = spark.read.schema(STORE_SCHEMA).parquet(store)
+        return join_small(current, touched, parts, how="left_semi")
+    fs, _ = _fs_and_path(spark, store)
+    folders = []
+    for row in touched.collect():
+        rel = "/".join(f"{c}={NULL_PARTITION if row[c] is None else row[c]}" for c in parts)
+        folder = f"{store.rstrip('/')}/{rel}"
+        if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)):
+            folders.append(folder)
+    touched.unpersist()
+    if not folders:
         return None
-    return spark.read.schema(schema).parquet(snapshot_path(store, found[-1])).select(*STORE_COLUMNS)
+    return spark.read.schema(STORE_SCHEMA).option("basePath", store).parquet(*folders)
 
 
-def upsert_readings(spark: SparkSession, store: str, updates: DataFrame, version: int | None = None,
-                    key: Sequence[str] = READING_KEY, partition_by: str = "device_id") -> int:
+def upsert_readings(spark: SparkSession, store: str, updates: DataFrame, key: Sequence[str] = READING_KEY,
+                    bucket_width: float = CLOCK_BUCKET) -> None:
     """Merge ``updates`` into the store, keeping the latest-landed row of each reading.
 
-    Writes snapshot ``version`` (default: one above the latest) from the
-    latest snapshot below it; returns the version written.
+    Only the partitions that hold an updated reading are read and rewritten.
     """
-    if version is None:
-        existing = versions(spark, store)
-        version = (existing[-1] if existing else 0) + 1
-    base = read_snapshot(spark, store, before=version)
-    rows = updates.select(*SAMPLE_SCHEMA.names)
-    if base is not None:
-        rows = rows.unionByName(base.select(*SAMPLE_SCHEMA.names))
-    merged = latest_per_reading(rows, key, SAMPLE_SCHEMA.names)
-    target = snapshot_path(store, version)
-    merged.write.mode("overwrite").partitionBy(partition_by).parquet(target)
-    mark_committed(spark, target)
-    return version
+    bucket = F.floor(F.col("ts_raw") / F.lit(float(bucket_width))).cast("bigint")
+    rows = updates.select(*SAMPLE_SCHEMA.names).withColumn("clock_bucket", bucket)
+    parts = list(STORE_PARTITIONS)
+    if _exists(spark, store):
+        current = _touched_partitions(spark, store, rows.select(*parts).distinct())
+        if current is not None:
+            rows = rows.unionByName(current.select(*rows.columns))
+    merged = latest_per_reading(rows, key, STORE_SCHEMA.names)
+    staged = new_work_dir(spark, "store_upsert")
+    # One task per partition: an hour of one device's clock is bounded by its sampling rate.
+    merged.repartition(*parts).write.mode("errorifexists").partitionBy(*parts).parquet(staged)
+    (spark.read.schema(STORE_SCHEMA).parquet(staged).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(store))
 
 
 def mark_committed(spark: SparkSession, folder: str) -> None:

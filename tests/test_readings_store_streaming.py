@@ -1,4 +1,4 @@
-"""Delivery audits, the versioned sample store and streaming jobs that survive restarts."""
+"""Delivery audits, the sample store and streaming jobs that survive restarts."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from motionscope.operators import features, outliers, readings
-from motionscope.plans.store import read_snapshot, snapshot_path, upsert_readings, versions
+from motionscope.plans.store import read_store, upsert_readings
 from motionscope.schema import SAMPLE_SCHEMA
 from motionscope.sources import sensor_tree
 from motionscope.streaming import jobs
@@ -58,29 +58,42 @@ def test_landing_delay_counts_rows_over_a_day_late(spark):
     assert (r["n_rows"], r["n_after_1d"], r["max_delay_hours"]) == (3, 1, 30.0)
 
 
+def _content(spark, store):
+    return sorted(tuple(r) for r in read_store(spark, store).collect())
+
+
 def test_upsert_is_idempotent_and_keeps_the_latest_copy(spark, scratch_dir):
     store = os.path.join(scratch_dir, "store")
-    first = spark.createDataFrame([_sample(1, 10, 1.0), _sample(2, 20, 2.0)], SAMPLE_SCHEMA)
-    assert upsert_readings(spark, store, first) == 1
-    again = upsert_readings(spark, store, first)
-    assert again == 2
-    before = sorted(tuple(r) for r in read_snapshot(spark, store).collect())
-    assert len(before) == 2
-    # Replaying version 2 from the same inputs rewrites the same snapshot.
-    upsert_readings(spark, store, first, version=2)
-    assert sorted(tuple(r) for r in read_snapshot(spark, store).collect()) == before
+    first = spark.createDataFrame([_sample(1, 10, 1.0), _sample(2, 20, 2.0), _sample(5, 20, 2.5, T0, device=3)],
+                                  SAMPLE_SCHEMA)
+    upsert_readings(spark, store, first)
+    before = _content(spark, store)
+    assert len(before) == 3
+    upsert_readings(spark, store, first)
+    assert _content(spark, store) == before
     late = spark.createDataFrame([_sample(3, 10, 9.0, T0 + dt.timedelta(days=1))], SAMPLE_SCHEMA)
     upsert_readings(spark, store, late)
-    got = {r["ts_raw"]: r["acc_x"] for r in read_snapshot(spark, store).collect()}
-    assert got == {10.0: 9.0, 20.0: 2.0}
+    got = {(r["device_id"], r["ts_raw"]): r["acc_x"] for r in read_store(spark, store).collect()}
+    assert got == {(2, 10.0): 9.0, (2, 20.0): 2.0, (3, 20.0): 2.5}
 
 
-def test_unfinished_snapshot_is_not_read(spark, scratch_dir):
+def test_upsert_rewrites_only_the_partitions_it_touches(spark, scratch_dir):
     store = os.path.join(scratch_dir, "store")
-    upsert_readings(spark, store, spark.createDataFrame([_sample(1, 10)], SAMPLE_SCHEMA))
-    spark.createDataFrame([_sample(9, 99)], SAMPLE_SCHEMA).write.parquet(snapshot_path(store, 2))
-    assert versions(spark, store) == [1]
-    assert [r["sample_id"] for r in read_snapshot(spark, store).collect()] == [1]
+    hour = 3_600_000
+    rows = [_sample(1, 10, 1.0), _sample(2, hour + 10, 1.0), _sample(3, 10, 1.0, device=3)]
+    upsert_readings(spark, store, spark.createDataFrame(rows, SAMPLE_SCHEMA))
+
+    def files(rel):
+        folder = os.path.join(store, rel)
+        return {f: os.stat(os.path.join(folder, f)).st_mtime_ns for f in os.listdir(folder) if f.endswith(".parquet")}
+
+    untouched = [files("device_id=3/participant_id=1/clock_bucket=0"), files("device_id=2/participant_id=1/clock_bucket=1")]
+    update = spark.createDataFrame([_sample(4, 10, 7.0, T0 + dt.timedelta(days=2))], SAMPLE_SCHEMA)
+    upsert_readings(spark, store, update)
+    assert [files("device_id=3/participant_id=1/clock_bucket=0"),
+            files("device_id=2/participant_id=1/clock_bucket=1")] == untouched
+    got = {(r["device_id"], r["ts_raw"]): (r["sample_id"], r["acc_x"]) for r in read_store(spark, store).collect()}
+    assert got == {(2, 10.0): (4, 7.0), (2, float(hour + 10)): (2, 1.0), (3, 10.0): (3, 1.0)}
 
 
 def _land(spark, source, folder, parts):
