@@ -329,3 +329,48 @@ SELECT device_id, activity, count(*) AS n_total,
        CASE WHEN count(*) FILTER (WHERE i OR zf) > 0
             THEN count(*) FILTER (WHERE i AND zf) / count(*) FILTER (WHERE i OR zf) END AS jaccard
 FROM b GROUP BY device_id, activity"""
+
+
+def zscore_sweep_by_participant(spark: SparkSession, root: str) -> DataFrame:
+    """Z-score outlier counts per participant and device at thresholds 3, 3.5 and 4.
+
+    Moments are taken per participant, device and activity, so each person's
+    own movement sets the scale instead of the pool of all participants.
+    """
+    by = ["participant_id", "device_id", "activity"]
+    sweep = outliers.zscore_sweep(_enriched(spark, root), ZSCORE_THRESHOLDS, by=by,
+                                  count_by=["participant_id", "device_id"])
+    return sweep.select("participant_id", "device_id", "threshold", "n_total", "n_outliers",
+                        (F.lit(100.0) * F.col("n_outliers") / F.col("n_total")).alias("outlier_pct"))
+
+
+ZSCORE_SWEEP_BY_PARTICIPANT_SQL = f"""WITH {MAGNITUDES_CTE},
+{moments_cte('participant_id, device_id, activity')},
+{zscores_cte('participant_id, device_id, activity')},
+t AS (SELECT unnest([3.0e0, 3.5e0, 4.0e0]) AS threshold)
+SELECT z.participant_id, z.device_id, t.threshold, count(*) AS n_total,
+       CAST(count(*) FILTER (WHERE z.max_abs_z > t.threshold) AS BIGINT) AS n_outliers,
+       100e0 * count(*) FILTER (WHERE z.max_abs_z > t.threshold) / count(*) AS outlier_pct
+FROM z, t GROUP BY z.participant_id, z.device_id, t.threshold"""
+
+
+def outlier_flags_per_sample(spark: SparkSession, root: str, threshold: float = 3.0) -> DataFrame:
+    """The IQR and z-score flags of every sample side by side, both per device and activity.
+
+    Both detectors read one enriched scan; the fences and the moments are
+    small group tables joined to the rows by broadcast.
+    """
+    by = ["device_id", "activity"]
+    iqr = outliers.iqr_outliers(_enriched(spark, root), by=by).withColumnRenamed("is_outlier", "iqr_outlier")
+    both = outliers.zscore_outliers(iqr, threshold, by=by).withColumnRenamed("is_outlier", "zscore_outlier")
+    return both.select("sample_id", "device_id", "activity", "iqr_outlier", "zscore_outlier", "max_abs_z")
+
+
+OUTLIER_FLAGS_PER_SAMPLE_SQL = f"""WITH {MAGNITUDES_CTE}, {LONG_CTE},
+{fences_cte('device_id, activity')},
+{iqr_flags_cte('device_id, activity')},
+{moments_cte('device_id, activity')},
+{zscores_cte('device_id, activity', rows='flags')}
+SELECT sample_id, device_id, activity, acc_out OR gyro_out OR mag_out AS iqr_outlier,
+       coalesce(max_abs_z > 3, false) AS zscore_outlier, max_abs_z
+FROM z"""
