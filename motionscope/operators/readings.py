@@ -88,8 +88,11 @@ def sampling_gaps(df: DataFrame, by: Sequence[str] = ("source_file",), clock: st
     by = list(by)
     bucket_span = float(step * bucket_steps)
     limit = F.lit(float(step * gap_factor))
-    ticks = df.select(*by, F.col(clock).alias("_t")).where(F.col("_t").isNotNull()).distinct()
+    # One shuffle by (file, bucket) serves both the de-duplication of clock
+    # values and the window over each bucket.
+    ticks = df.select(*by, F.col(clock).alias("_t")).where(F.col("_t").isNotNull())
     ticks = ticks.withColumn("_b", F.floor(F.col("_t") / F.lit(float(bucket_span))).cast("bigint"))
+    ticks = ticks.repartition(*by, "_b").dropDuplicates([*by, "_b", "_t"])
     inner = Window.partitionBy(*by, "_b").orderBy("_t")
     diffs = ticks.withColumn("_d", F.col("_t") - F.lag("_t").over(inner))
     buckets = diffs.groupBy(*by, "_b").agg(
