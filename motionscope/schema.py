@@ -31,7 +31,7 @@ WALKING = 4
 SAMPLING_RATE_HZ = 51.2
 NOMINAL_STEP_MS = 1000.0 / SAMPLING_RATE_HZ
 
-# Parameters of the reference analysis run.
+# Parameters of the standard analysis run: IQR multiplier, z-score thresholds, k-means and DBSCAN settings.
 IQR_MULTIPLIER = 1.5
 ZSCORE_THRESHOLDS = (3.0, 3.5, 4.0)
 KMEANS_K = 8
