@@ -24,21 +24,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motionscope.llm.tables import stored
-from motionscope.llm.words import text_blocks, word_hashes
+from motionscope.llm.words import return_memory, text_blocks, word_hashes
 
 RELIABLE = 5  # counts above it are trusted but for half a count
 FLOOR = 0.1  # added to every count of a word alone
-RANGE_BYTES = 32 << 20  # text per range of word hashes
-CHUNK_WORDS, CHUNK_DOCS = 2_500_000, 60_000  # what one task packs at a time
+RANGE_BYTES = 8 << 20  # text per range of word hashes
+CHUNK_WORDS, CHUNK_DOCS = 1_000_000, 60_000  # what one task packs at a time
 
 END, BEGIN = np.uint64(0xA5A5A5A5A5A5A5A5), np.uint64(0x5A5A5A5A5A5A5A5A)
 _NO_ID = -2 ** 63
 
 _PAIRS = "part int, chunk long, trained int, ids binary, words binary, pairs binary, befores binary, uses binary, docs binary"
 _COUNTED = "kind string, part int, chunk long, trained int, ids binary, a binary, b binary, c binary, d binary"
-# Sums kept per document: tokens, known tokens, log of the base counts, fixed part of the score, tokens whose pair
-# was never seen, and tokens whose pair was seen 1 to RELIABLE times.
-_SUMS = 5 + RELIABLE
+# Counts kept per document: tokens, known tokens, and tokens whose pair was seen 0, 1, 2, ... RELIABLE times.
+_COUNTS = 3 + RELIABLE
 
 
 def _part(hashes: np.ndarray, parts: int) -> np.ndarray:
@@ -94,13 +93,13 @@ def _pack(words: list[np.ndarray], ids: np.ndarray, trained: np.ndarray, parts:
     uses = np.diff(np.append(pair, len(word))).astype(np.uint32)
     pair_word, pair_before = word[pair], before[pair]
     bounds = np.searchsorted(_part(pair_word, parts), np.arange(parts + 1))
-    names = ids[order].tobytes()
+    names = {int(_part(END[None], parts)[0]): ids[order].tobytes()}  # every document has an end
     rows = []
     for part, (a, b) in enumerate(zip(bounds, bounds[1:])):
         if a < b:
             first = _firsts(pair_word[a:b])
             stop = pair[b] if b < len(pair) else len(doc)
-            rows.append((part, chunk, int(trained.sum()), names, pair_word[a:b][first].tobytes(),
+            rows.append((part, chunk, int(trained.sum()), names.get(part), pair_word[a:b][first].tobytes(),
                          np.diff(np.append(first, b - a)).astype(np.uint32).tobytes(), _short(pair_before[a:b]).tobytes(),
                          uses[a:b].tobytes(), doc[pair[a]:stop].tobytes()))
     return _batch(rows, _PAIRS)
@@ -108,6 +107,7 @@ def _pack(words: list[np.ndarray], ids: np.ndarray, trained: np.ndarray, parts:
 
 def _count(table: pa.Table) -> pa.Table:
     """Pair counts of one range of words, and what its tokens add to each document."""
+    return_memory()
     rows = table.to_pylist()
     part = rows[0]["part"]
     word = np.concatenate([np.repeat(np.frombuffer(r["words"], np.uint64), np.frombuffer(r["pairs"], np.uint32)) for r in rows])
@@ -132,7 +132,7 @@ def _count(table: pa.Table) -> pa.Table:
             np.diff(np.append(first, len(kept))).astype(np.uint32).tobytes(),
             _short(before[pair][known]).tobytes(), pair_count[known].astype(np.uint32).tobytes())]
     del word, before, by, seen
-    at = 0
+    at, asked = 0, []
     for r in rows:
         uses = np.frombuffer(r["uses"], np.uint32)
         doc = np.frombuffer(r["docs"], np.uint16)
@@ -142,19 +142,20 @@ def _count(table: pa.Table) -> pa.Table:
         base = np.log10(n_word + FLOOR)
         score = np.where(n_pair > RELIABLE, np.log10(np.maximum(n_pair, 1) - 0.5), np.where(n_pair == 0, base, 0))
         score -= np.where(is_word, np.log10(np.maximum(n_word, 1)), 0)
-        docs = len(r["ids"]) // 8
-        sums = np.empty((_SUMS, docs), np.float32)
-        sums[0] = np.bincount(doc, minlength=docs)
-        sums[1] = np.bincount(doc, n_word > 0, docs)
-        sums[2] = np.bincount(doc, base, docs)
-        sums[3] = np.bincount(doc, score, docs)
-        sums[4:] = np.bincount(doc + docs * np.minimum(n_pair, RELIABLE + 1), minlength=docs * (RELIABLE + 2)) \
+        present, doc = np.unique(doc, return_inverse=True)
+        docs = len(present)
+        counts = np.empty((_COUNTS, docs), np.uint32)
+        counts[0] = np.bincount(doc, minlength=docs)
+        counts[1] = np.bincount(doc[n_word > 0], minlength=docs)
+        counts[2:] = np.bincount(doc + docs * np.minimum(n_pair, RELIABLE + 1), minlength=docs * (RELIABLE + 2)) \
             .reshape(-1, docs)[:RELIABLE + 1]
+        logs = np.array([np.bincount(doc, x, docs) for x in (base, score)], np.float32)
+        out.append(("sums", part, r["chunk"], r["trained"], r["ids"], present.tobytes(), counts.tobytes(), logs.tobytes(), None))
         new = n_pair == 0
-        asked = np.repeat(_long(r["befores"]), uses)[new]
-        out.append(("sums", part, r["chunk"], r["trained"], r["ids"], sums.tobytes(), None, None, None))
-        out.append(("asked", part, r["chunk"], r["trained"], r["ids"], _short(asked).tobytes(), doc[new].tobytes(), None, None))
+        asked.append((np.repeat(_long(r["befores"]), uses)[new], present[doc[new]], np.full(new.sum(), r["chunk"])))
         at += len(uses)
+    before, doc, chunk = map(np.concatenate, zip(*asked))
+    out.append(("asked", part, 0, 0, None, _short(before).tobytes(), doc.tobytes(), chunk.tobytes(), None))
     return pa.Table.from_batches([_batch(out, _COUNTED)])
 
 
@@ -190,6 +191,7 @@ def backoff_scores(docs: DataFrame, train: Column, key: str = "doc_id", text: st
     parts = (total or 0) // RANGE_BYTES + 4
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return_memory()
         chunk = TaskContext.get().partitionId() << 32
         words, ids, trained, n = [], [], [], 0
         for batch in batches:
@@ -241,7 +243,7 @@ def backoff_scores(docs: DataFrame, train: Column, key: str = "doc_id", text: st
                     columns = [np.add.reduceat(x[by], first).astype(t) for x, t in ((n, np.uint64), (off, np.float32), (alone, np.float64))]
                     before = before[first]
                 else:
-                    columns = [np.frombuffer(b, np.uint16)[by]]
+                    columns = [np.frombuffer(b, np.uint16)[by], np.frombuffer(c, np.int64)[by]]
                 bounds = np.searchsorted(_part(before, parts), np.arange(parts + 1))
                 yield _batch([(kind, p, chunk, 0, ids, _short(before[i:j]).tobytes(), *(x[i:j].tobytes() for x in columns),
                                *[None] * (3 - len(columns))) for p, (i, j) in enumerate(zip(bounds, bounds[1:])) if i < j], _COUNTED)
@@ -258,33 +260,44 @@ def backoff_scores(docs: DataFrame, train: Column, key: str = "doc_id", text: st
         before = before[by][first]
         weight = np.log10(off / n) - np.log10(1 - alone / whole)
         out = [("weights", rows[0]["part"], 0, 0, None, _short(before).tobytes(), weight.astype(np.float32).tobytes(), None, None)]
-        for r in rows:
-            if r["kind"] == "asked":
-                asked, doc = _long(r["a"]), np.frombuffer(r["b"], np.uint16)
-                at = np.minimum(np.searchsorted(before, asked), max(len(before) - 1, 0))
-                hit = before[at] == asked if len(before) else np.zeros(len(asked), bool)
-                docs, place = np.unique(doc[hit], return_inverse=True)
-                add = np.bincount(place, (weight + np.log10(n))[at[hit]], len(docs)) if len(docs) else np.zeros(0)
-                out.append(("added", r["part"], r["chunk"], 0, None, docs.tobytes(), add.tobytes(), None, None))
+        if len(before) and (asking := [r for r in rows if r["kind"] == "asked"]):
+            asked = np.concatenate([_long(r["a"]) for r in asking])
+            doc = np.concatenate([np.frombuffer(r["b"], np.uint16) for r in asking])
+            chunk = np.concatenate([np.frombuffer(r["c"], np.int64) for r in asking])
+            at = np.minimum(np.searchsorted(before, asked), len(before) - 1)
+            hit = before[at] == asked
+            add, doc, chunk = (weight + np.log10(n))[at[hit]], doc[hit], chunk[hit]
+            by = np.lexsort((doc, chunk))
+            add, doc, chunk = add[by], doc[by], chunk[by]
+            first = _firsts(chunk, doc)
+            if len(first):
+                add, doc, chunk = np.add.reduceat(add, first), doc[first], chunk[first]
+            bounds = np.append(_firsts(chunk), len(chunk))
+            out += [("added", rows[0]["part"], int(chunk[i]), 0, None, doc[i:j].tobytes(), add[i:j].tobytes(), None, None)
+                    for i, j in zip(bounds, bounds[1:])]
         return pa.Table.from_batches([_batch(out, _COUNTED)])
 
     weighed = stored(counted.where("kind <> 'sums'").select("kind", "chunk", "ids", "a", "b", "c", "d")
-                     .withColumn("ids", F.lit(None).cast("binary")).mapInArrow(freed, _COUNTED)
+                     .mapInArrow(freed, _COUNTED)
                      .repartition(parts, "part").groupBy("part").applyInArrow(weigh, _COUNTED), "backoff-weights")
     result = "id long, trained boolean, n_tokens long, n_known long, base_score double, score double"
 
     def add_up(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
         own = [r for r in rows if r["kind"] == "sums"]
-        ids = np.frombuffer(own[0]["ids"], np.int64)
-        sums = np.sum([np.frombuffer(r["a"], np.float32).reshape(_SUMS, -1) for r in own], 0, dtype=float)
-        score = sums[3] - sums[4] * np.log10(whole) + np.log10(np.maximum(less[1:], 1e-300)) @ sums[5:]
+        ids = np.frombuffer(next(r["ids"] for r in own if r["ids"]), np.int64)
+        counts, logs = np.zeros((_COUNTS, len(ids)), np.int64), np.zeros((2, len(ids)))
+        for r in own:
+            docs = np.frombuffer(r["a"], np.uint16)
+            counts[:, docs] += np.frombuffer(r["b"], np.uint32).reshape(_COUNTS, -1)
+            logs[:, docs] += np.frombuffer(r["c"], np.float32).reshape(2, -1)
+        score = logs[1] - counts[2] * np.log10(whole) + np.log10(less[1:]) @ counts[3:]
         score -= np.log10(max(texts, 1))
         for r in rows:
             if r["kind"] == "added":
                 score[np.frombuffer(r["a"], np.uint16)] += np.frombuffer(r["b"])
-        return pa.table([ids, np.arange(len(ids)) < own[0]["trained"], sums[0].astype(np.int64), sums[1].astype(np.int64),
-                         sums[2] - sums[0] * np.log10(whole), score], names=[f.split()[0] for f in result.split(", ")])
+        return pa.table([ids, np.arange(len(ids)) < own[0]["trained"], counts[0], counts[1],
+                         logs[0] - counts[0] * np.log10(whole), score], names=[f.split()[0] for f in result.split(", ")])
 
     scores = (counted.where("kind = 'sums'").union(weighed.where("kind = 'added'"))
               .groupBy("chunk").applyInArrow(add_up, result))

@@ -19,7 +19,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     The copy outlives lost executors and starts a short plan.
     """
     path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -44,6 +44,11 @@ def _power_tables(n: int) -> list[np.ndarray]:
     return _powers
 
 
+def return_memory() -> None:
+    """Let Arrow hand freed memory back at once, as several tasks share a machine with the JVM."""
+    pa.set_memory_pool(pa.system_memory_pool())
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit hashes; one-to-one."""
     h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
