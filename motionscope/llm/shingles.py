@@ -72,29 +72,34 @@ def listed_count(n: int, percent: int) -> int:
 
 
 def shingle_sets(docs: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
-    """One row per document: rank, set_id, n_shingles and the tokens to list, rarest first."""
+    """One row per document: rank, set_id, size, profile and the tokens to list, rarest first.
+
+    The profile counts the shingles by their lowest byte.  What two profiles
+    have in common is never less than what the sets share.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, text, size))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, counts = shared.value
         frequent, counts = np.append(frequent, np.uint64(2 ** 64 - 1)), np.append(counts, np.uint64(0))
         for batch in batches:
-            ids, sizes, tokens = [], [], []
+            ids, sizes, profiles, tokens = [], [], [], []
             for _, s in _sets(batch.column(1), size):
                 at = np.searchsorted(frequent, s)
                 often = np.where(frequent[at] == s, np.minimum(counts[at], np.uint64(2 ** 20 - 1)), np.uint64(0))
                 token = np.sort((often << np.uint64(43)) | (s >> np.uint64(21)))
                 ids.append(_set_id(s))
                 sizes.append(len(s))
+                profiles.append(np.bincount(s.astype(np.uint8), minlength=256).astype(np.uint32).tobytes())
                 tokens.append(token[:listed_count(len(s), percent)].view(np.int64))
             bounds = np.concatenate(([0], np.cumsum([len(t) for t in tokens]))).astype(np.int32)
             flat = np.concatenate(tokens) if tokens else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()),
-                 pa.ListArray.from_arrays(pa.array(bounds), pa.array(flat))], ["rank", "set_id", "n", "tokens"])
+                [batch.column(0), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(profiles, pa.binary()),
+                 pa.ListArray.from_arrays(pa.array(bounds), pa.array(flat))], ["rank", "set_id", "n", "profile", "tokens"])
 
     return docs.select(F.col(key).alias("rank"), text).mapInArrow(
-        run, f"rank {docs.select(key).schema[0].dataType.simpleString()}, set_id long, n long, tokens array<long>")
+        run, f"rank {docs.select(key).schema[0].dataType.simpleString()}, set_id long, n long, profile binary, tokens array<long>")
 
 
 def _can_link(n_a: Column, pos_a: Column, n_b: Column, pos_b: Column, percent: int) -> Column:
@@ -104,6 +109,20 @@ def _can_link(n_a: Column, pos_a: Column, n_b: Column, pos_b: Column, percent: i
         & (left * (100 + percent) >= (n_a + n_b) * percent)
 
 
+def plausible(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (a, b) of set ids whose profiles have enough in common for a link."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint32).reshape(-1, 256) for i in (2, 3))
+            common = np.minimum(a, b).sum(1)
+            yield batch.select([0, 1]).filter(pa.array(common * (100 + percent) >= (a.sum(1) + b.sum(1)) * percent))
+
+    first, second = (profiles.select("set_id", "profile").toDF(c, f"profile_{c}") for c in "ab")
+    return pairs.join(first, "a").join(second, "b").select("a", "b", "profile_a", "profile_b") \
+        .mapInArrow(run, "a long, b long")
+
+
 def compared(docs: DataFrame, text: str, size: int, pairs: DataFrame) -> DataFrame:
     """``pairs`` of set ids (a, b) with the sets' sizes and the number of shingles that they share."""
     involved = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
@@ -156,20 +175,22 @@ def shingle_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     empty set and no links.  There is one row per row of ``docs``.
     """
     sets = stored(shingle_sets(docs, key, text, size, percent), "shingles")
-    classes = sets.where("n > 0").groupBy("set_id", "n").agg(F.count("*").alias("copies"))
-    listed = (sets.where("n > 0").dropDuplicates(["set_id"]).select("set_id", "n", F.posexplode("tokens").alias("pos", "token")))
+    distinct = stored(sets.where("n > 0").groupBy("set_id").agg(
+        F.count("*").alias("copies"), F.first("n").alias("n"), F.first("profile").alias("profile"),
+        F.first("tokens").alias("tokens")), "distinct-sets")
+    listed = distinct.select("set_id", "n", "copies", F.posexplode("tokens").alias("pos", "token"))
     order = F.struct("copies", "set_id", "n", "pos")
-    with_copies = listed.join(classes.select("set_id", "copies"), "set_id")
-    lists = (with_copies.groupBy("token").agg(F.count("*").alias("entries"), F.max(order).alias("leader"))
+    lists = (listed.groupBy("token").agg(F.count("*").alias("entries"), F.max(order).alias("leader"))
              .where("entries > 1").select("token", "leader"))
-    entries = stored(listed.join(lists, "token"), "shingle-lists")
+    entries = stored(listed.drop("copies").join(lists, "token"), "shingle-lists")
     lead = F.col("leader")
     meetings = (entries.where((F.col("set_id") != lead["set_id"])
                               & _can_link(F.col("n"), F.col("pos"), lead["n"], lead["pos"], percent))
                 .groupBy("set_id", lead["set_id"].alias("leader")).agg(F.count("*").alias("n")))
     chosen = meetings.groupBy("set_id").agg(F.max(F.struct("n", "leader")).alias("m"))
-    led = stored(compared(docs, text, size, chosen.select(F.col("set_id").alias("a"), F.col("m.leader").alias("b"))),
-                 "leaders")
+    to_leader = stored(plausible(chosen.select(F.col("set_id").alias("a"), F.col("m.leader").alias("b")), distinct,
+                                 percent), "leader-pairs")
+    led = stored(compared(docs, text, size, to_leader), "leaders")
     union = F.col("n_a") + F.col("n_b") - F.col("shared")
     linked = F.col("shared") * 100 >= union * percent
     groups = components(led.where(linked).select("a", "b"))
@@ -193,7 +214,7 @@ def shingle_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     bounded = (pairs.join(near.toDF("a", "near_a", "far_a"), "a", "left").join(near.toDF("b", "near_b", "far_b"), "b", "left")
                .where(~F.coalesce((F.col("near_a") == F.col("near_b"))
                                   & (F.abs(F.col("far_a") - F.col("far_b")) > 1 - percent / 100 + 1e-9), F.lit(False))))
-    bounded = stored(bounded.select("a", "b").distinct(), "open-pairs")
+    bounded = stored(plausible(bounded.select("a", "b").distinct(), distinct, percent), "open-pairs")
     if bounded.take(1):
         more = compared(docs, text, size, bounded).where(linked).select("a", "b")
         groups = components(led.where(linked).select("a", "b").union(more))
