@@ -117,10 +117,12 @@ def noisy_spans(text: str) -> list[tuple[int, int]]:
     inner = np.flatnonzero(odd[:-1] | ((letter == 0) & ~space & ~sign & _between_single_letters(letter)))
     noisy = np.zeros(len(starts), bool)
     noisy[np.searchsorted(starts, inner, "right") - 1] = True
-    single = (stops - starts == 1) & ((letter[np.minimum(starts, len(points) - 1)] > 0) | sign[starts])
+    second = np.minimum(starts + 1, len(points) - 1)
+    single = ((letter[starts] > 0) | sign[starts]) \
+        & ((stops - starts == 1) | ((stops - starts == 2) & (letter[second] == 0) & ~sign[second]))
     spans = [(int(starts[i]), int(stops[i])) for i in np.flatnonzero(noisy & ~single)]
     runs = np.flatnonzero(np.diff(np.concatenate(([False], single, [False])).astype(np.int8)))
-    spans += [(int(starts[a]), int(stops[b - 1])) for a, b in zip(runs[::2], runs[1::2]) if b - a >= 3]
+    spans += [(int(starts[a]), int(starts[b - 1]) + 1) for a, b in zip(runs[::2], runs[1::2]) if b - a >= 3]
     return sorted(spans)
 
 
