@@ -55,13 +55,15 @@ def kmeans_per_sensor(spark: SparkSession, root: str, k: int = KMEANS_K) -> Data
     """Accelerometer, gyroscope and magnetometer axes of the subset clustered independently."""
     rows = features.filter_device_activity(samples(spark, root), RIGHT_WRIST, WALKING)
     long = features.axes_long(rows, ids=("sample_id",), sensors=SENSORS).where(all_numbers("x", "y", "z"))
-    fit = clustering.kmeans(long, k=k, by=["sensor"], init="sample")
+    fit = clustering.kmeans(long, k=k, by=["sensor"])
+    if {r["sensor"] for r in fit.centres.select("sensor").distinct().collect()} != set(SENSORS):
+        raise ValueError(f"k-means needs at least k={k} points of every sensor")
     return fit.labels.select("sensor", "sample_id", "cluster")
 
 
 def kmeans_per_group(spark: SparkSession, root: str, k: int = KMEANS_K) -> DataFrame:
     """k-means on accelerometer axes within every device and activity group at once."""
-    fit = clustering.kmeans(group_points(spark, root), k=k, by=["device_id", "activity"], init="sample",
+    fit = clustering.kmeans(group_points(spark, root), k=k, by=["device_id", "activity"],
                             min_points="skip")
     return fit.labels.select("sample_id", "device_id", "activity", "cluster")
 
@@ -79,7 +81,7 @@ def small_cluster_outliers(spark: SparkSession, root: str, pct: float = SMALL_CL
 
 def small_cluster_outliers_per_group(spark: SparkSession, root: str, pct: float = SMALL_CLUSTER_PCT) -> DataFrame:
     """Small-cluster flags from k-means within every device and activity group."""
-    fit = clustering.kmeans(group_points(spark, root), k=KMEANS_K, by=["device_id", "activity"], init="sample",
+    fit = clustering.kmeans(group_points(spark, root), k=KMEANS_K, by=["device_id", "activity"],
                             min_points="skip")
     flagged = clustering.small_cluster_outliers(fit.labels, by=["device_id", "activity"], pct=pct)
     return flagged.select("sample_id", "device_id", "activity", "cluster", "is_outlier")

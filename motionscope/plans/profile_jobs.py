@@ -31,8 +31,8 @@ def enrich_samples(spark: SparkSession, root: str, output: str | None = None) ->
     output = output or new_work_dir(spark, "enriched_samples")
     enriched = features.add_magnitudes(samples(spark, root)).select(
         "sample_id", "participant_id", "device_id", "activity", "acc_norm", "gyro_norm", "mag_norm")
-    enriched.write.mode("overwrite").partitionBy("device_id").parquet(output)
-    back = spark.read.parquet(output)
+    enriched.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("device_id").parquet(output)
+    back = spark.read.schema(enriched.schema).parquet(output)
     return back.select("sample_id", "participant_id", F.col("device_id").cast("bigint"), "activity",
                        "acc_norm", "gyro_norm", "mag_norm")
 

@@ -28,7 +28,7 @@ REPORT_SCHEMA = T.StructType([
 
 
 def _pct(df: DataFrame) -> DataFrame:
-    return df.withColumn("outlier_pct", F.lit(100.0) * F.col("n_outliers") / F.col("n_total"))
+    return df.withColumn("outlier_pct", F.try_divide(F.lit(100.0) * F.col("n_outliers"), F.col("n_total")))
 
 
 def _row(method: str, param: float | None, activity: int | None, flagged: DataFrame) -> DataFrame:
@@ -45,7 +45,8 @@ def outlier_report_frame(rows: DataFrame, device: int = RIGHT_WRIST, activity: i
 
     Magnitudes are computed once on a persisted copy of the device's rows and
     shared by every detector.  An empty sample table gives an empty report
-    before any statistics run.
+    before any statistics run; fewer than ``k`` points of the activity raise,
+    as in every k-means job.
     """
     spark = rows.sparkSession
     if rows.isEmpty():
@@ -59,9 +60,8 @@ def outlier_report_frame(rows: DataFrame, device: int = RIGHT_WRIST, activity: i
                                    F.lit(None).cast("bigint").alias("activity"), "n_total", "n_outliers")))
     pts = features.select_sensor_axes(
         dev.where((F.col("activity") == F.lit(activity)) & all_numbers(*AXES["acc"])), "acc")
-    if pts.count() >= k:
-        labels = clustering.kmeans(pts, k=k).labels
-        parts.append(_row("kmeans", pct, activity, clustering.small_cluster_outliers(labels, pct=pct)))
+    labels = clustering.kmeans(pts, k=k).labels
+    parts.append(_row("kmeans", pct, activity, clustering.small_cluster_outliers(labels, pct=pct)))
     noise = density.dbscan_noise(pts, eps, min_samples, count_neighbors=False)
     parts.append(_row("dbscan", eps, activity, noise))
     report = parts[0]

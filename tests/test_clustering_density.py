@@ -47,12 +47,11 @@ def test_kmeans_labels_are_a_converged_lloyd_labelling(spark, init):
     assert sorted(r["size"] for r in fit.centres.collect()) == [60, 60, 60, 60]
 
 
-@pytest.mark.parametrize("init", ["sample", "plusplus"])
-def test_grouped_kmeans_holds_the_rule_within_each_group(spark, init):
+def test_grouped_kmeans_holds_the_rule_within_each_group(spark):
     a, b = _blobs(seed=1, n=30), _blobs(seed=2, n=25) + 100.0
     xyz = np.concatenate([a, b])
     groups = [0] * len(a) + [1] * len(b)
-    fit = clustering.kmeans(_points(spark, xyz, groups), k=4, by=["g"], init=init)
+    fit = clustering.kmeans(_points(spark, xyz, groups), k=4, by=["g"])
     labels = {r["sample_id"]: r["cluster"] for r in fit.labels.collect()}
     for g, part in ((0, range(len(a))), (1, range(len(a), len(xyz)))):
         centres = {r["cluster"]: (r["x"], r["y"], r["z"]) for r in fit.centres.where(f"g = {g}").collect()}
@@ -72,13 +71,6 @@ def test_grouped_kmeans_can_skip_small_groups(spark):
     assert fit.labels.count() == 40
 
 
-def test_local_fit_is_a_lloyd_fixed_point():
-    xyz = _blobs(seed=8, n=40)
-    c = clustering.local_kmeans(xyz, 4, 42, 300)
-    labels = ((xyz[:, None, :] - c[None]) ** 2).sum(axis=2).argmin(axis=1)
-    _check_labelling(xyz, list(labels), {i: tuple(c[i]) for i in range(4)}, 4)
-
-
 def _lloyd_first(xyz, k, rounds=300):
     """The reproducible rule, spelled out with NumPy on the driver for a tiny test set."""
     c = np.array(xyz[:k], dtype=float)

@@ -102,6 +102,6 @@ def test_dbscan_cases(spark, xs, eps, min_samples, noise):
 
 def test_kmeans_raises_with_three_points(spark):
     pts = spark.createDataFrame([(i, float(i), 0.0, 0.0) for i in range(3)], "sample_id long, x double, y double, z double")
-    for init in ("sample", "mllib", "first"):
+    for init in ("plusplus", "mllib", "first"):
         with pytest.raises(ValueError):
             clustering.kmeans(pts, k=8, init=init)

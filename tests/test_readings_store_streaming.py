@@ -8,6 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from motionscope.operators import features, outliers, readings
+from motionscope.plans import reading_jobs, stream_jobs
 from motionscope.plans.store import read_store, upsert_readings
 from motionscope.schema import SAMPLE_SCHEMA
 from motionscope.sources import sensor_tree
@@ -179,3 +180,11 @@ def test_streamed_line_ingest_survives_restarts(spark, scratch_dir):
     quarantined = jobs.read_ingested_quarantine(spark, paths)
     assert_same(spark_result(quarantined), spark_result(sensor_tree.rejected_lines(
         sensor_tree.device_file_lines(lines, files))))
+
+
+def test_streams_read_a_table_stored_as_part_files(spark, scratch_dir):
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "motion_samples.parquet")
+    spark.read.parquet(source).repartition(3).write.parquet(f"{scratch_dir}/motion_samples.parquet")
+    streamed = stream_jobs.stream_activity_coverage(spark, scratch_dir)
+    batch = reading_jobs.activity_coverage(spark, scratch_dir).select(streamed.columns)
+    assert streamed.count() > 0 and sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
