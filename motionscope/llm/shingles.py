@@ -1,8 +1,9 @@
 """Documents whose word shingles are nearly the same set: an exact Jaccard join.
 
-Two sets can only be similar enough if they share one of their few rarest
-shingles, so only those are listed, by shingle.  Two relations between sets
-save most of the comparing:
+Two sets can only be similar enough if they share several of their rarest
+shingles.  Those are counted over all sets, each set leaves out as many of the
+most frequent ones as it can spare, and the others are listed, by shingle.
+Two relations between sets save most of the comparing:
 
 * Within a list, entries stand in blocks by set size, with their position in
   their own set.  Blocks too far apart in size are skipped, and so are entries
@@ -23,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from motionscope.llm.links import components
@@ -66,13 +67,22 @@ def frequent_shingles(docs: DataFrame, text: str, size: int) -> tuple[np.ndarray
     return shingles[order], top["n"].to_numpy(np.uint64)[order]
 
 
-def listed_count(n: int, percent: int) -> int:
-    """How many of its rarest shingles a set of ``n`` must list to meet every set similar enough."""
-    return n - -(-percent * n // 100) + 1 if n else 0
+def counted(n: int, percent: int) -> int:
+    """How many of its rarest shingles a set of ``n`` has counted.
+
+    Similar sets of ``a`` and ``b`` shingles share more than
+    ``(100 - percent) * min(a, b) // 100`` of them.
+    """
+    return min(n, n - -(-percent * n // 100) + 1 + (100 - percent) * n // 100)
+
+
+def spared(n: Column, percent: int) -> Column:
+    """How many counted shingles a set of ``n`` can leave out and still meet every similar set, however small."""
+    return F.floor(F.ceil(n * percent / 100) * (100 - percent) / 100)
 
 
 def shingle_sets(docs: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
-    """One row per document: rank, set_id, size, profile and the tokens to list, rarest first.
+    """One row per document: rank, set_id, size, profile and the tokens to count, rarest first.
 
     The profile counts the shingles by their lowest byte.  What two profiles
     have in common is never less than what the sets share.
@@ -91,7 +101,7 @@ def shingle_sets(docs: DataFrame, key: str, text: str, size: int, percent: int)
                 ids.append(_set_id(s))
                 sizes.append(len(s))
                 profiles.append(np.bincount(s.astype(np.uint8), minlength=256).astype(np.uint32).tobytes())
-                tokens.append(token[:listed_count(len(s), percent)].view(np.int64))
+                tokens.append(token[:counted(len(s), percent)].view(np.int64))
             bounds = np.concatenate(([0], np.cumsum([len(t) for t in tokens]))).astype(np.int32)
             flat = np.concatenate(tokens) if tokens else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays(
@@ -102,11 +112,15 @@ def shingle_sets(docs: DataFrame, key: str, text: str, size: int, percent: int)
         run, f"rank {docs.select(key).schema[0].dataType.simpleString()}, set_id long, n long, profile binary, tokens array<long>")
 
 
-def _can_link(n_a: Column, pos_a: Column, n_b: Column, pos_b: Column, percent: int) -> Column:
-    """Whether two sets may link if the shingle at these positions is the first that they share."""
-    left = F.least(n_a - pos_a, n_b - pos_b)
+def _can_link(n_a: Column, after_a: Column, n_b: Column, after_b: Column, percent: int) -> Column:
+    """Whether two sets may link if this is the rarest counted shingle that they share.
+
+    ``after`` says how many more frequent ones each set has counted.
+    """
+    uncounted = F.greatest(*(F.greatest(F.lit(0), F.ceil(n * percent / 100) - 1 - F.floor(n * (100 - percent) / 100))
+                             for n in (n_a, n_b)))
     return (F.least(n_a, n_b) * 100 >= F.greatest(n_a, n_b) * percent) \
-        & (left * (100 + percent) >= (n_a + n_b) * percent)
+        & ((F.least(after_a, after_b) + 1 + uncounted) * (100 + percent) >= (n_a + n_b) * percent)
 
 
 def plausible(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
@@ -178,14 +192,18 @@ def shingle_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     distinct = stored(sets.where("n > 0").groupBy("set_id").agg(
         F.count("*").alias("copies"), F.first("n").alias("n"), F.first("profile").alias("profile"),
         F.first("tokens").alias("tokens")), "distinct-sets")
-    listed = distinct.select("set_id", "n", "copies", F.posexplode("tokens").alias("pos", "token"))
-    order = F.struct("copies", "set_id", "n", "pos")
-    lists = (listed.groupBy("token").agg(F.count("*").alias("entries"), F.max(order).alias("leader"))
+    tokens = distinct.select("set_id", "n", "copies", F.explode("tokens").alias("token"))
+    often = tokens.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1")
+    frequent_first = Window.partitionBy("set_id").orderBy(F.desc("sets"), F.desc("token"))
+    listed = stored(tokens.join(often, "token").withColumn("after", F.row_number().over(frequent_first) - 1)
+                    .where(F.col("after") >= spared(F.col("n"), percent)).drop("sets"), "listed-shingles")
+    lists = (listed.groupBy("token").agg(F.count("*").alias("entries"),
+                                         F.max(F.struct("copies", "set_id", "n", "after")).alias("leader"))
              .where("entries > 1").select("token", "leader"))
     entries = stored(listed.drop("copies").join(lists, "token"), "shingle-lists")
     lead = F.col("leader")
     meetings = (entries.where((F.col("set_id") != lead["set_id"])
-                              & _can_link(F.col("n"), F.col("pos"), lead["n"], lead["pos"], percent))
+                              & _can_link(F.col("n"), F.col("after"), lead["n"], lead["after"], percent))
                 .groupBy("set_id", lead["set_id"].alias("leader")).agg(F.count("*").alias("n")))
     chosen = meetings.groupBy("set_id").agg(F.max(F.struct("n", "leader")).alias("m"))
     to_leader = stored(plausible(chosen.select(F.col("set_id").alias("a"), F.col("m.leader").alias("b")), distinct,
@@ -202,13 +220,13 @@ def shingle_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
             .withColumn("component", F.coalesce("component", "set_id")).withColumn("block", block))
     open_lists = rest.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
     rest = stored(rest.join(open_lists.select("token"), "token", "left_semi").drop("leader"), "open-lists")
-    a = rest.select("token", "block", *(F.col(c).alias(f"{c}_a") for c in ("set_id", "n", "pos", "component")))
+    a = rest.select("token", "block", *(F.col(c).alias(f"{c}_a") for c in ("set_id", "n", "after", "component")))
     b = rest.withColumn("block", F.explode(F.array(F.col("block"), F.col("block") + 1))) \
-        .select("token", "block", *(F.col(c).alias(f"{c}_b") for c in ("set_id", "n", "pos", "component")))
+        .select("token", "block", *(F.col(c).alias(f"{c}_b") for c in ("set_id", "n", "after", "component")))
     pairs = a.join(b, ["token", "block"]).where(
         (F.col("component_a") != F.col("component_b"))
         & ((F.col("n_a") > F.col("n_b")) | ((F.col("n_a") == F.col("n_b")) & (F.col("set_id_a") > F.col("set_id_b"))))
-        & _can_link(F.col("n_a"), F.col("pos_a"), F.col("n_b"), F.col("pos_b"), percent))
+        & _can_link(F.col("n_a"), F.col("after_a"), F.col("n_b"), F.col("after_b"), percent))
     pairs = pairs.select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")).distinct()
     # Distances obey the triangle inequality.
     bounded = (pairs.join(near.toDF("a", "near_a", "far_a"), "a", "left").join(near.toDF("b", "near_b", "far_b"), "b", "left")
