@@ -18,12 +18,13 @@ the highest complete one.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from motionscope.operators.joins import join_small
 from motionscope.operators.readings import latest_per_reading
 from motionscope.schema import READING_KEY, SAMPLE_SCHEMA
 from motionscope.session import new_work_dir
@@ -92,7 +93,9 @@ def _touched_partitions(spark: SparkSession, store: str, touched: DataFrame) ->
     touched = touched.persist()
     if touched.count() > TOUCHED_FOLDER_LIMIT:
         current = spark.read.schema(STORE_SCHEMA).parquet(store)
-        return join_small(current, touched, parts, how="left_semi")
+        listed = touched.select(*[F.col(c).alias(f"touched_{c}") for c in parts])
+        same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"touched_{c}")) for c in parts))
+        return current.join(listed, same, "left_semi")
     fs, _ = _fs_and_path(spark, store)
     folders = []
     for row in touched.collect():
@@ -125,6 +128,8 @@ def upsert_readings(spark: SparkSession, store: str, updates: DataFrame, key: Se
     merged.repartition(*parts).write.mode("errorifexists").partitionBy(*parts).parquet(staged)
     (spark.read.schema(STORE_SCHEMA).parquet(staged).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(store))
+    fs, staged_path = _fs_and_path(spark, staged)
+    fs.delete(staged_path, True)
 
 
 def mark_committed(spark: SparkSession, folder: str) -> None:

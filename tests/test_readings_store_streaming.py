@@ -5,12 +5,15 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from motionscope.operators import features, outliers, readings
 from motionscope.plans import reading_jobs, stream_jobs
+from motionscope.plans import store as store_module
 from motionscope.plans.store import read_store, upsert_readings
 from motionscope.schema import SAMPLE_SCHEMA
+from motionscope.session import checkpoint_root
 from motionscope.sources import sensor_tree
 from motionscope.streaming import jobs
 from motionscope.streaming.jobs import StreamPaths
@@ -97,6 +100,26 @@ def test_upsert_rewrites_only_the_partitions_it_touches(spark, scratch_dir):
     assert got == {(2, 10.0): (4, 7.0), (2, float(hour + 10)): (2, 1.0), (3, 10.0): (3, 1.0)}
 
 
+@pytest.mark.parametrize("folder_limit", [0, 20_000])
+def test_upsert_keeps_the_latest_copy_of_readings_without_a_clock(spark, scratch_dir, monkeypatch, folder_limit):
+    monkeypatch.setattr(store_module, "TOUCHED_FOLDER_LIMIT", folder_limit)
+    store = os.path.join(scratch_dir, "store")
+    for sid, acc_x, received in ((1, 2.0, T0 + dt.timedelta(days=1)), (2, 1.0, T0)):
+        row = _sample(sid, 0, acc_x, received)
+        upsert_readings(spark, store, spark.createDataFrame([row[:12] + (None,) + row[13:]], SAMPLE_SCHEMA))
+    assert [(r["sample_id"], r["acc_x"]) for r in read_store(spark, store).collect()] == [(1, 2.0)]
+
+
+def test_upsert_leaves_no_staged_copy(spark, scratch_dir):
+    def staged():
+        base = checkpoint_root(spark).removeprefix("file:")
+        return {f for f in os.listdir(base) if f.startswith("store_upsert")} if os.path.isdir(base) else set()
+
+    before = staged()
+    upsert_readings(spark, os.path.join(scratch_dir, "store"), spark.createDataFrame([_sample(1, 10)], SAMPLE_SCHEMA))
+    assert staged() == before
+
+
 def _land(spark, source, folder, parts):
     """Split a sample table into ``parts`` landing files, in sample-id order."""
     df = spark.read.parquet(source).repartitionByRange(parts, "sample_id")
