@@ -1,9 +1,10 @@
 """Blocks of several lines repeated across documents.
 
-A rolling hash over neighbouring line hashes decides where one chunk ends and
-the next begins, so lines put in or taken out elsewhere don't move the cuts.
-Chunks of two lines or more whose hash occurs again are compared byte by byte;
-the first of equal ones stays, later ones are removed.
+Every two neighbouring lines are looked up among those of all documents, and
+compared byte by byte where their hashes agree.  Pairs found earlier join to
+the longest blocks they cover, so a block of two lines or more is found
+wherever it begins and ends, and a later copy of a document goes whole.  The
+first occurrence of every line stays.
 """
 
 from __future__ import annotations
@@ -19,47 +20,33 @@ from motionscope.llm.passages import original_key, ranked
 from motionscope.llm.tables import stored
 from motionscope.llm.words import mix, text_blocks, text_units
 
-LINES_PER_CHUNK = 4  # on average
-
 _PLACE = "rank long, digest long, again boolean"
-_CHUNK = "rank long, version long, start int, end int, digest long, piece string"
+_PAIR = "rank long, version long, line int, start int, end int, digest long, again boolean, piece string"
 
 
-def chunks_of(texts: pa.Array, lines: int = LINES_PER_CHUNK) -> tuple[np.ndarray, ...]:
-    """Row, start, end and digest of each chunk of two lines or more in a block from ``text_blocks``.
+def line_pairs(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """Row, start, end and digest of every two neighbouring lines in a block from ``text_blocks``.
 
-    A chunk begins at a text's first line, and after each pair of lines whose
-    joint hash is a multiple of ``lines``.  Blank lines don't count.
+    Blank lines don't count.
     """
     u = text_units(texts)
-    if not len(u.row):
-        return u.row, u.start, u.end, u.digest
-    cut = np.ones(len(u.row), bool)
-    cut[1:] = u.row[1:] != u.row[:-1]
-    joint = mix(u.digest[:-1] * np.uint64(3) + u.digest[1:])
-    cut[2:] |= (u.row[1:-1] == u.row[:-2]) & (joint[:-1] % np.uint64(lines) == 0)
-    first = np.flatnonzero(cut)
-    last = np.append(first[1:], len(cut)) - 1
-    place = np.arange(len(cut)) - np.repeat(first, last - first + 1)
-    digest = mix(np.add.reduceat(mix(u.digest + place.astype(np.uint64)), first))
-    several = last > first
-    return u.row[first][several], u.start[first][several], u.end[last][several], digest[several]
+    at = np.flatnonzero(u.row[1:] == u.row[:-1])
+    return u.row[at], u.start[at], u.end[at + 1], mix(u.digest[at] * np.uint64(3) + u.digest[at + 1])
 
 
-def repeated_line_chunks(docs: DataFrame, key: str = "doc_id", text: str = "text",
-                         lines: int = LINES_PER_CHUNK) -> DataFrame:
-    """Chunks of lines that repeat an earlier one: key, version, start, end and the key where it stands first.
+def repeated_line_chunks(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Blocks of lines that repeat earlier ones: key, version, start, end and the lowest key that holds a part first.
 
     Documents rank by ``key``, null keys last; rows sharing a key count as one
     document, and ``version`` (the text's xxhash64) tells them apart.  Spans
-    are code points of the text, the end excluded.  Null and empty texts have
-    none.
+    are code points of the text, the end excluded, and don't overlap.  Null
+    and empty texts have none.
     """
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for begin, block in text_blocks(batch.column(1)):
-                row, _, _, digest = chunks_of(block, lines)
+                row, _, _, digest = line_pairs(block)
                 order = np.lexsort((digest, row))
                 again = np.zeros(len(order), bool)
                 again[order[1:]] = (digest[order][1:] == digest[order][:-1]) & (row[order][1:] == row[order][:-1])
@@ -70,24 +57,30 @@ def repeated_line_chunks(docs: DataFrame, key: str = "doc_id", text: str = "text
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for begin, block in text_blocks(batch.column(2)):
-                row, start, end, digest = chunks_of(block, lines)
+                row, start, end, digest = line_pairs(block)
                 texts = block.to_pylist()
+                found = [texts[r][a:b] for r, a, b in zip(row.tolist(), start.tolist(), end.tolist())]
+                seen: dict[tuple[int, str], int] = {}
+                # In a run of one line, a pair that overlaps its first occurrence is no repeat.
+                again = [i - seen.setdefault(pair, i) > 1 for i, pair in enumerate(zip(row.tolist(), found))]
+                line = np.arange(len(row)) - np.searchsorted(row, row)
                 rows = pa.array(row + begin)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(start.astype(np.int32)),
-                     pa.array(end.astype(np.int32)), pa.array(digest.view(np.int64)),
-                     pa.array([texts[r][a:b] for r, a, b in zip(row, start, end)], pa.string())],
-                    ["rank", "version", "start", "end", "digest", "piece"])
+                    [batch.column(0).take(rows), batch.column(1).take(rows),
+                     *(pa.array(a.astype(np.int32)) for a in (line, start, end)),
+                     pa.array(digest.view(np.int64)), pa.array(again, pa.bool_()), pa.array(found, pa.string())],
+                    ["rank", "version", "line", "start", "end", "digest", "again", "piece"])
 
     ranks = ranked(docs, key, text)
     repeated = (ranks.select("rank", "text").mapInArrow(places, _PLACE).groupBy("digest")
                 .agg(F.min("rank").alias("low"), F.max("rank").alias("high"), F.max("again").alias("twice"))
                 .where((F.col("low") < F.col("high")) | F.col("twice")).select("digest"))
-    found = stored(ranks.mapInArrow(pieces, _CHUNK).join(repeated, "digest", "left_semi"), "line-chunks")
+    found = stored(ranks.mapInArrow(pieces, _PAIR).join(repeated, "digest", "left_semi"), "line-pairs")
     first = found.groupBy("digest", "piece").agg(F.min("rank").alias("first"))
-    within = Window.partitionBy("rank", "version", "digest", "piece").orderBy("start")
-    numbered = found.withColumn("occurrence", F.row_number().over(within))
-    return (numbered.join(first, ["digest", "piece"])
-            .where((F.col("rank") > F.col("first")) | (F.col("occurrence") > 1))
-            .select(original_key("rank").alias(key), "version", "start", "end",
-                    original_key("first").alias("first_key")).distinct())
+    later = (found.join(first, ["digest", "piece"]).where((F.col("rank") > F.col("first")) | F.col("again"))
+             .select("rank", "version", "line", "start", "end", "first"))
+    in_order = Window.partitionBy("rank", "version").orderBy("line")
+    return (later.withColumn("block", F.col("line") - F.dense_rank().over(in_order))
+            .groupBy("rank", "version", "block")
+            .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("first").alias("first"))
+            .select(original_key("rank").alias(key), "version", "start", "end", original_key("first").alias("first_key")))
