@@ -11,11 +11,16 @@ Words are 64-bit hashes.  Each task packs the pairs of many documents into a
 few arrays per range of word hashes, so a pair costs some eight bytes on its
 way.  The counts and the backoff weights are kept as tables of such arrays,
 one row per range; a document's score is gathered range by range and summed.
+
+A word that fills several ranges is dealt over as many, by the word before it,
+and so frequent a pair by documents.  Their counts are taken beforehand, as no
+task sees all their uses.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +29,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motionscope.llm.tables import stored
-from motionscope.llm.words import return_memory, text_blocks, word_hashes
+from motionscope.llm.words import mix, return_memory, text_blocks, word_hashes
 
 RELIABLE = 5  # counts above it are trusted but for half a count
 FLOOR = 0.1  # added to every count of a word alone
 RANGE_BYTES = 8 << 20  # text per range of word hashes
+SPLIT_RANGES = 4  # words and pairs with the uses of more ranges are dealt over several
+SAMPLE_BYTES = 64 << 20  # text in which such words and pairs are looked for
 CHUNK_WORDS, CHUNK_DOCS = 1_000_000, 60_000  # what one task packs at a time
 
 END, BEGIN = np.uint64(0xA5A5A5A5A5A5A5A5), np.uint64(0x5A5A5A5A5A5A5A5A)
@@ -65,15 +72,28 @@ def _firsts(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(new)
 
 
-def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
-    kinds = {"string": pa.string(), "int": pa.int32(), "long": pa.int64(), "binary": pa.binary(), "double": pa.float64(),
-             "boolean": pa.bool_()}
-    names, types = zip(*(f.split() for f in schema.split(", ")))
-    return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kinds[t]) for i, t in enumerate(types)], list(names))
+@dataclass
+class Frequent:
+    """Words or pairs to deal over several ranges: sorted hashes, how many ranges, and uses in the texts to learn from."""
 
+    keys: np.ndarray
+    ranges: np.ndarray
+    total: np.ndarray
 
-def _pack(words: list[np.ndarray], ids: np.ndarray, trained: np.ndarray, parts: int, chunk: int) -> pa.RecordBatch:
-    """All pairs of a chunk of documents, those to learn from first, by range of the second word."""
+    def find(self, keys: np.ndarray, values: np.ndarray, others: np.ndarray | int) -> np.ndarray:
+        """The entry of ``values`` for each of ``keys`` that is frequent, that of ``others`` for the rest."""
+        if not len(self.keys):
+            return np.broadcast_to(others, len(keys))
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, values[at], others)
+
+
+def _joint(word: np.ndarray, before: np.ndarray) -> np.ndarray:
+    return mix(word + mix(before))
+
+
+def _tokens(words: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words and ends of some documents, the upper six bytes of what stands before each, and tokens per document."""
     size = np.array([len(w) + 1 for w in words])
     ends = np.cumsum(size) - 1
     word = np.empty(size.sum(), np.uint64)
@@ -82,18 +102,104 @@ def _pack(words: list[np.ndarray], ids: np.ndarray, trained: np.ndarray, parts:
     word[ends], word[inner] = END, np.concatenate(words)
     before = np.empty_like(word)
     before[1:], before[ends - size + 1] = word[:-1], BEGIN
+    before &= np.uint64(0xFFFFFFFFFFFF0000)
+    return word, before, size
+
+
+def _block_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for batch in batches:
+        for _, block in text_blocks(batch.column(0)):
+            found, bounds = word_hashes(block)
+            yield _tokens([found[a:b] for a, b in zip(bounds, bounds[1:])])[:2]
+
+
+def _frequent(rows: DataFrame, size: int, parts: int) -> tuple[Frequent, Frequent, list[tuple]]:
+    """Frequent words, frequent pairs, and the counts of the pairs as rows of the table of counts."""
+    share = SPLIT_RANGES / parts
+
+    def often(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for word, before in _block_tokens(batches):
+            by = np.lexsort((before, word))
+            word, before = word[by], before[by]
+            found = [(None, None, len(word))]
+            for keys in ((word,), (word, before)):
+                first = _firsts(*keys)
+                n = np.diff(np.append(first, len(word)))
+                many = n > share * len(word) / 4
+                at = first[many]
+                found += zip(word[at].view(np.int64).tolist(),
+                             before[at].view(np.int64).tolist() if len(keys) > 1 else [None] * len(at), n[many].tolist())
+            yield _batch(found, "word long, before long, n long")
+
+    part = rows.sample(min(1.0, SAMPLE_BYTES / size), seed=7) if size > SAMPLE_BYTES else rows
+    seen = {(r.word, r.before): r.n for r in part.select("text").mapInArrow(often, "word long, before long, n long")
+            .groupBy("word", "before").agg(F.sum("n").alias("n")).collect()}
+    tokens = seen.pop((None, None), 0)
+    chosen = sorted((k for k, n in seen.items() if n > share * tokens), key=lambda k: (k[1] is not None, k))
+    tables = []
+    for pairs in (False, True):
+        own = [k for k in chosen if (k[1] is not None) == pairs]
+        word, before = (np.array([k[i] or 0 for k in own], np.int64).view(np.uint64) for i in (0, 1))
+        keys = _joint(word, before) if pairs else word
+        by = np.argsort(keys)
+        ranges = np.array([-(-seen[k] * parts // (SPLIT_RANGES * tokens)) for k in own], np.int64)
+        tables.append((Frequent(keys[by], ranges[by], np.zeros(len(own), np.int64)), word[by], before[by]))
+    (words, *_), (pairs, pair_word, pair_before) = tables
+    if not chosen:
+        return words, pairs, []
+
+    def uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = np.zeros(len(words.keys) + len(pairs.keys), np.int64)
+        for word, before in _block_tokens(batches):
+            at = words.find(word, np.arange(len(words.keys)), -1)
+            word, before, at = word[at >= 0], before[at >= 0], at[at >= 0]
+            n[:len(words.keys)] += np.bincount(at, minlength=len(words.keys))
+            at = pairs.find(_joint(word, before), np.arange(len(pairs.keys)), -1)
+            n[len(words.keys):] += np.bincount(at[at >= 0], minlength=len(pairs.keys))
+        yield _batch(list(enumerate(n.tolist())), "at long, n long")
+
+    for r in (rows.where("train").select("text").mapInArrow(uses, "at long, n long")
+              .groupBy("at").agg(F.sum("n").alias("n")).collect()):
+        table, at = (words, r["at"]) if r["at"] < len(words.keys) else (pairs, r["at"] - len(words.keys))
+        table.total[at] = r["n"]
+    one = np.ones(1, np.uint32).tobytes()
+    return words, pairs, [("counts", 0, 0, 0, None, pair_word[i:i + 1].tobytes(), one, _short(pair_before[i:i + 1]).tobytes(),
+                           pairs.total[i:i + 1].astype(np.uint32).tobytes()) for i in np.flatnonzero(pairs.total)]
+
+
+def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
+    kinds = {"string": pa.string(), "int": pa.int32(), "long": pa.int64(), "binary": pa.binary(), "double": pa.float64(),
+             "boolean": pa.bool_()}
+    names, types = zip(*(f.split() for f in schema.split(", ")))
+    return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kinds[t]) for i, t in enumerate(types)], list(names))
+
+
+def _pack(words: list[np.ndarray], ids: np.ndarray, trained: np.ndarray, parts: int, chunk: int,
+          frequent: tuple[Frequent, Frequent]) -> pa.RecordBatch:
+    """All pairs of a chunk of documents, those to learn from first, by range of the second word."""
+    word, before, size = _tokens(words)
     order = np.argsort(~trained, kind="stable")
     number = np.empty(len(order), np.uint16)
     number[order] = np.arange(len(order))
     doc = np.repeat(number, size)
-    before &= np.uint64(0xFFFFFFFFFFFF0000)
     by = np.lexsort((before, word))
     word, before, doc = word[by], before[by], doc[by]
     pair = _firsts(word, before)
     uses = np.diff(np.append(pair, len(word))).astype(np.uint32)
     pair_word, pair_before = word[pair], before[pair]
-    bounds = np.searchsorted(_part(pair_word, parts), np.arange(parts + 1))
-    names = {int(_part(END[None], parts)[0]): ids[order].tobytes()}  # every document has an end
+    place, salt = _part(pair_word, parts), int(mix(np.array([chunk], np.uint64))[0] >> np.uint64(32))
+    if len(frequent[0].keys):
+        joint = _joint(pair_word, pair_before)
+        place += (joint >> np.uint64(32)).astype(np.int64) % frequent[0].find(pair_word, frequent[0].ranges, 1)
+        place = (place + salt % frequent[1].find(joint, frequent[1].ranges, 1)) % parts
+        by = np.argsort(place, kind="stable")
+        begin, uses = pair[by], uses[by]
+        pair = np.cumsum(uses, dtype=np.int64) - uses
+        doc = doc[np.repeat(begin - pair, uses) + np.arange(len(doc))]
+        place, pair_word, pair_before = place[by], pair_word[by], pair_before[by]
+    bounds = np.searchsorted(place, np.arange(parts + 1))
+    filled = np.flatnonzero(np.diff(bounds))
+    names = {int(filled[salt % len(filled)]): ids[order].tobytes()}
     rows = []
     for part, (a, b) in enumerate(zip(bounds, bounds[1:])):
         if a < b:
@@ -105,7 +211,7 @@ def _pack(words: list[np.ndarray], ids: np.ndarray, trained: np.ndarray, parts:
     return _batch(rows, _PAIRS)
 
 
-def _count(table: pa.Table) -> pa.Table:
+def _count(table: pa.Table, frequent: tuple[Frequent, Frequent]) -> pa.Table:
     """Pair counts of one range of words, and what its tokens add to each document."""
     return_memory()
     rows = table.to_pylist()
@@ -122,10 +228,13 @@ def _count(table: pa.Table) -> pa.Table:
     pair, first = _firsts(word, before), _firsts(word)
     pair_count = np.add.reduceat(seen[by], pair)
     word_count = np.add.reduceat(seen[by], first)
+    joint = _joint(word[pair], before[pair])
+    pair_count = frequent[1].find(joint, frequent[1].total, pair_count)
+    word_count = frequent[0].find(word[first], frequent[0].total, word_count)
     back = np.empty((2, len(by)), np.int64)
     back[0][by] = np.repeat(pair_count, np.diff(np.append(pair, len(by))))
     back[1][by] = np.repeat(word_count, np.diff(np.append(first, len(by))))
-    known = pair_count > 0
+    known = (pair_count > 0) & (frequent[1].find(joint, frequent[1].ranges, 0) == 0)
     kept = word[pair][known]
     first = _firsts(kept) if len(kept) else np.zeros(0, np.int64)
     out = [("counts", part, 0, 0, None, kept[first].tobytes(),
@@ -189,6 +298,7 @@ def backoff_scores(docs: DataFrame, train: Column, key: str = "doc_id", text: st
                        F.coalesce(train, F.lit(False)).alias("train"), F.col(text).alias("text"))
     total, texts = rows.agg(F.sum(F.octet_length("text")), F.count_if("train")).first()
     parts = (total or 0) // RANGE_BYTES + 4
+    *frequent, frequent_pairs = _frequent(rows, total or 0, parts)
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return_memory()
@@ -203,26 +313,33 @@ def backoff_scores(docs: DataFrame, train: Column, key: str = "doc_id", text: st
                 trained.append(batch.column(1).slice(begin, len(block)).to_numpy(zero_copy_only=False))
                 n += len(found)
                 if n >= CHUNK_WORDS or len(words) > CHUNK_DOCS - 10_000:
-                    yield _pack(words, np.concatenate(ids), np.concatenate(trained), parts, chunk)
+                    yield _pack(words, np.concatenate(ids), np.concatenate(trained), parts, chunk, frequent)
                     chunk, words, ids, trained, n = chunk + 1, [], [], [], 0
         if words:
-            yield _pack(words, np.concatenate(ids), np.concatenate(trained), parts, chunk)
+            yield _pack(words, np.concatenate(ids), np.concatenate(trained), parts, chunk, frequent)
+
+    def count(table: pa.Table) -> pa.Table:
+        return _count(table, frequent)
 
-    counted = stored(rows.mapInArrow(pairs, _PAIRS).repartition(parts, "part").groupBy("part").applyInArrow(_count, _COUNTED),
+    counted = stored(rows.mapInArrow(pairs, _PAIRS).repartition(parts, "part").groupBy("part").applyInArrow(count, _COUNTED),
                      "pair-counts")
+    if frequent_pairs:
+        counted = counted.union(docs.sparkSession.createDataFrame(frequent_pairs, _COUNTED))
     counts = counted.where("kind = 'counts'")
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words, n in zip(batch.column(0), batch.column(1)):
                 n = np.frombuffer(n.as_py(), np.uint32).astype(np.int64)
+                words = np.frombuffer(words.as_py(), np.uint64)
+                rare = np.count_nonzero(frequent[0].find(words, frequent[0].ranges, 0) == 0)
                 often = np.bincount(np.minimum(n, RELIABLE + 2), minlength=RELIABLE + 3)[:-1]
                 yield pa.RecordBatch.from_arrays([pa.array([*range(len(often)), -1, -2]),
-                                                  pa.array([*often, n.sum(), len(words.as_py()) // 8], pa.int64())], ["r", "n"])
+                                                  pa.array([*often, n.sum(), rare], pa.int64())], ["r", "n"])
 
     found = {r["r"]: r["n"] for r in counts.select("a", "d").mapInArrow(frequencies, "r long, n long")
              .groupBy("r").agg(F.sum("n").alias("n")).collect()}
-    tokens, vocabulary = found.get(-1, 0), found.get(-2, 0)
+    tokens, vocabulary = found.get(-1, 0), found.get(-2, 0) + np.count_nonzero(frequent[0].total)
     less = discounted(np.array([found.get(r, 0) for r in range(RELIABLE + 2)], float))
     whole = tokens + FLOOR * (vocabulary + 1)
 
@@ -237,7 +354,8 @@ def backoff_scores(docs: DataFrame, train: Column, key: str = "doc_id", text: st
                 before = before[by]
                 if kind == "counts":
                     n, per_word = (np.frombuffer(x, np.uint32).astype(np.int64) for x in (d, b))
-                    alone = np.repeat(np.add.reduceat(n, np.cumsum(per_word) - per_word), per_word) + FLOOR
+                    alone = np.add.reduceat(n, np.cumsum(per_word) - per_word)
+                    alone = np.repeat(frequent[0].find(np.frombuffer(a, np.uint64), frequent[0].total, alone), per_word) + FLOOR
                     off = np.where(n > RELIABLE, 0.5, n - less[np.minimum(n, RELIABLE)])
                     first = _firsts(before)
                     columns = [np.add.reduceat(x[by], first).astype(t) for x, t in ((n, np.uint64), (off, np.float32), (alone, np.float64))]
