@@ -38,10 +38,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
     """Keep the lowest id of each group of documents whose five-word shingles agree to 80 percent or more.
 
     Of repeated rows one stays.  Documents without an id stay beside their copies.
+    Where an id has several texts, each is judged alone.
     """
-    groups = shingles.shingle_groups(docs.select("doc_id", "text"), size=5, percent=80)
-    copies = groups.where(F.col("component") < F.col("doc_id")).select("doc_id").distinct()
-    kept = docs.join(copies, "doc_id", "left_anti").withColumn("_version", F.xxhash64("text"))
+    versions = docs.withColumn("_version", F.xxhash64("text"))
+    keyed = versions.select(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "_version")).alias("_key"), "text")
+    groups = shingles.shingle_groups(keyed, key="_key", size=5, percent=80)
+    copies = groups.where(F.col("component.doc_id") < F.col("_key.doc_id")).select("_key.*").distinct()
+    kept = versions.join(copies, ["doc_id", "_version"], "left_anti")
     return kept.dropDuplicates(["doc_id", "_version"]).select(docs.columns)
 
 
