@@ -8,7 +8,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motionscope.llm import backoff, decontaminate, line_chunks, passages, pieces, secrets, shingles, toxicity, vectors
+from motionscope.llm import (alignment, backoff, decontaminate, line_chunks, passages, pieces, secrets, shingles, toxicity,
+                             vectors)
 from motionscope.llm.tables import in_split, read
 
 
@@ -81,3 +82,11 @@ def backoff_scores(spark: SparkSession, root: str) -> DataFrame:
     found = backoff.backoff_scores(read(spark, root, "documents"), ~in_split("doc_id", 10))
     return found.select("doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                         "base_score", "score")
+
+
+def token_alignment(spark: SparkSession, root: str, byte_file: str | None = None,
+                    model_file: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and of a SentencePiece tokenizer (by default those in ``TOKENIZER_DIR``) align."""
+    byte_file = byte_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return alignment.align_tokenizers(read(spark, root, "documents"), Path(byte_file).read_text(),
+                                      Path(model_file or default_piece_model()).read_bytes())
