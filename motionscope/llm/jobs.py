@@ -8,8 +8,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motionscope.llm import (alignment, backoff, decontaminate, line_chunks, passages, pieces, secrets, shingles, toxicity,
-                             vectors)
+from motionscope.llm import (alignment, backoff, collocations, decontaminate, line_chunks, passages, pieces, secrets, shingles,
+                             toxicity, vectors)
 from motionscope.llm.tables import in_split, read
 
 
@@ -90,3 +90,8 @@ def token_alignment(spark: SparkSession, root: str, byte_file: str | None = None
     byte_file = byte_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return alignment.align_tokenizers(read(spark, root, "documents"), Path(byte_file).read_text(),
                                       Path(model_file or default_piece_model()).read_bytes())
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of each language whose words hold together best, among those found 30 times or more."""
+    return collocations.collocations(read(spark, root, "documents"))
