@@ -8,8 +8,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motionscope.llm import (alignment, backoff, collocations, decontaminate, line_chunks, passages, pieces, secrets, shingles,
-                             toxicity, vectors)
+from motionscope.llm import (alignment, backoff, collocations, decontaminate, line_chunks, passages, pieces,
+                             repeated_strings, secrets, shingles, toxicity, vectors)
 from motionscope.llm.tables import in_split, read
 
 
@@ -95,3 +95,9 @@ def token_alignment(spark: SparkSession, root: str, byte_file: str | None = None
 def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
     """The 2000 phrases of each language whose words hold together best, among those found 30 times or more."""
     return collocations.collocations(read(spark, root, "documents"))
+
+
+def repeated_strings_removed(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document an earlier one holds in strings of 50 bytes, and the digest of what is left."""
+    found = repeated_strings.remove_repeated_strings(read(spark, root, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,3 +27,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def in_split(key: str, folds: int, fold: int = 0):
     """True for rows whose crc32 of ``key`` written as text leaves ``fold`` modulo ``folds``; false for a null key."""
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % folds == fold, F.lit(False))
+
+
+def even_keys(spark: SparkSession, parts: int) -> np.ndarray:
+    """One int key for each of ``parts`` partitions, so that ``repartition(parts, key)`` gives each its own."""
+    key = F.col("id").cast("int")
+    found = spark.range(parts * 24).groupBy(F.pmod(F.hash(key), F.lit(parts)).alias("part")).agg(F.min(key).alias("key"))
+    keys = np.arange(parts, dtype=np.int32) + np.int32(parts * 24)
+    for part, value in found.toArrow().to_pandas().itertuples(index=False):
+        keys[part] = value
+    return keys
