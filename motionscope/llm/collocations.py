@@ -6,9 +6,9 @@ lowest bits, and when the trie holds too much, whole subtrees leave it as
 sorted runs.  Runs are merged per partition of phrase prefixes.  The prefixes of
 very frequent words are one or two words longer, so no partition grows with them.
 
-A phrase can't be more frequent than its words, so only words that reach the
-least count enter the trie.  A bit filter of fixed length tells them; the few
-others that it lets pass are dropped when runs are merged.
+A phrase can't be more frequent than its words and word pairs, so only those
+that reach the least count enter the trie.  A bit filter of fixed length tells
+them; the few others that it lets pass are dropped when runs are merged.
 """
 
 from __future__ import annotations
@@ -22,11 +22,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from motionscope.llm.rolling import ByteHashes, byte_values, cut_ranges
-from motionscope.llm.tables import stored
+from motionscope.llm.tables import even_keys, stored
 from motionscope.llm.words import mix, return_memory, text_blocks
 
 LONGEST = 4  # words in a phrase
-FILTER_BITS = 26  # the filter of frequent words has two to this power bits
+FILTER_BITS = 27  # the filter of frequent words and word pairs has two to this power bits
 PART_WORDS = 1 << 21  # words of text for each partition of prefixes
 FREQUENT_WORDS = 1000  # a word above this share of all words has longer prefixes
 BURST_ROWS, TRIE_ROWS = 1 << 16, 1 << 20
@@ -113,6 +113,22 @@ def _add_up(rows: np.ndarray, counts: np.ndarray, words: int = LONGEST) -> tuple
     return rows[at], np.bincount(group, counts, len(at)).astype(np.int64)
 
 
+def _add_up_ids(counted: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of several lists in order, each once, with the sum of their counts."""
+    ids, counts = (np.concatenate(x) for x in zip(*counted))
+    order = np.argsort(ids, kind="stable")
+    first = np.flatnonzero(np.concatenate((np.ones(min(len(ids), 1), bool), np.diff(ids[order]) != 0)))
+    return ids[order][first], np.add.reduceat(counts[order], first) if len(first) else counts
+
+
+def _mark(known: np.ndarray, ids: DataFrame) -> None:
+    """Set the filter's bits for a table of ids; what reaches the driver has the filter's fixed length."""
+    slot = F.col("id").bitwiseAND((1 << FILTER_BITS) - 1)
+    for row in ids.groupBy(F.shiftright(slot, 15).alias("at")) \
+            .agg(F.bitmap_construct_agg(slot.bitwiseAND(32767)).alias("bits")).toLocalIterator():
+        known[row["at"] * 4096:(row["at"] + 1) * 4096] |= np.frombuffer(row["bits"], np.uint8)
+
+
 class BurstTrie:
     """Counts of word sequences, kept in containers that burst by the next word when they are full."""
 
@@ -155,18 +171,31 @@ class BurstTrie:
             self.size = sum(c.size for c in self.children)
 
 
+def _pass(known: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    slot = ids & np.uint64((1 << FILTER_BITS) - 1)
+    return (known[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
+def _pairs(words: _Words, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where a known word is followed by another one in its piece, and the ids of these pairs."""
+    fits = _pass(known, words.id)
+    at = np.flatnonzero(fits[:-1] & fits[1:] & (words.piece[1:] == words.piece[:-1]))
+    return at, _phrase_ids(np.stack((words.id[at], words.id[at + 1]), axis=1), 2)
+
+
 def _sequences(words: _Words, known: np.ndarray) -> np.ndarray:
-    """From each word on the next ones within its piece, up to four, as long as all are known; 0 where none follows."""
-    slot = words.id & np.uint64((1 << FILTER_BITS) - 1)
-    open_ = (known[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
-    rows = np.zeros((len(slot), LONGEST), np.uint64)
-    rows[:, 0] = words.id
-    fits = open_.copy()
+    """From each word on the next ones, up to four, as long as all pairs are known; 0 where none follows."""
+    at, pairs = _pairs(words, known)
+    joined = np.zeros(len(words.id) + LONGEST, bool)
+    joined[at[_pass(known, pairs)]] = True
+    first = np.flatnonzero(joined)
+    rows = np.zeros((len(first), LONGEST), np.uint64)
+    rows[:, 0] = words.id[first]
+    fits = np.ones(len(first), bool)
     for k in range(1, LONGEST):
-        fits[len(fits) - k:] = False
-        fits[:len(fits) - k] &= open_[k:] & (words.piece[k:] == words.piece[:len(fits) - k])
-        rows[fits, k] = words.id[np.flatnonzero(fits) + k]
-    return rows[rows[:, 1] != 0]
+        fits &= joined[first + k - 1]
+        rows[fits, k] = words.id[first[fits] + k]
+    return rows
 
 
 def _prefixes(rows: np.ndarray, frequent: np.ndarray) -> np.ndarray:
@@ -179,6 +208,16 @@ def _prefixes(rows: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     return out
 
 
+def _narrow(values: np.ndarray) -> bytes:
+    """Numbers from 0 on in the fewest bytes each, after one byte that tells how many."""
+    size = next(n for n in (1, 2, 4, 8) if not len(values) or values.max() < 1 << 8 * n)
+    return bytes([size]) + values.astype(f"u{size}").tobytes()
+
+
+def _widen(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, f"u{data[0]}", offset=1).astype(np.int64)
+
+
 def collocations(docs: DataFrame, least: int = 30, top: int = 2000, inside_percent: int = 80, lang: str = "lang",
                  text: str = "text") -> DataFrame:
     """The phrases of two to four words that hold together best, ``top`` per language.
@@ -206,11 +245,51 @@ def collocations(docs: DataFrame, least: int = 30, top: int = 2000, inside_perce
     parts = total // PART_WORDS + 4
     share = total // max(FREQUENT_WORDS, min(parts, 100 * FREQUENT_WORDS))
     frequent = np.array([r.id for r in words.where(F.col("n") > share).select("id").collect()], np.int64).view(np.uint64)
-    slot = F.col("id").bitwiseAND((1 << FILTER_BITS) - 1)
     known = np.zeros(1 << FILTER_BITS - 3, np.uint8)
-    for row in words.groupBy(F.shiftright(slot, 15).alias("at")) \
-            .agg(F.bitmap_construct_agg(slot.bitwiseAND(32767)).alias("bits")).toLocalIterator():
-        known[row["at"] * 4096:(row["at"] + 1) * 4096] = np.frombuffer(row["bits"], np.uint8)
+    _mark(known, words.select("id"))
+    shared_words = spark.sparkContext.broadcast(known)
+    keys = even_keys(spark, parts)
+
+    def part_of(ids: np.ndarray) -> np.ndarray:
+        return (ids >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+
+    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return_memory()
+        powers: dict = {}
+        held, size = [], 0
+
+        def write() -> pa.RecordBatch:
+            pairs, n = _add_up_ids(held)
+            held.clear()
+            part = part_of(pairs).astype(np.int64)
+            bounds = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(part))
+            low = pairs.astype(np.uint32)
+            return pa.RecordBatch.from_arrays(
+                [pa.array(keys[part[bounds[:-1]]]),
+                 *(pa.array([f(x[i:j]) for i, j in zip(bounds[:-1], bounds[1:])], pa.binary())
+                   for f, x in ((np.ndarray.tobytes, low), (_narrow, n)))], ["part", "pairs", "counts"])
+
+        for batch in batches:
+            _, codes, ids = _language_ids(batch.column(0))
+            for first, block in text_blocks(batch.column(1)):
+                found = _pairs(_Words(block, ids[codes[first:first + len(block)]], powers), shared_words.value)[1]
+                held.append(np.unique(found, return_counts=True))
+                size += len(held[-1][0])
+                if size > 2 * TRIE_ROWS:
+                    yield write()
+                    size = 0
+        if size:
+            yield write()
+
+    def frequent_pairs(table: pa.Table) -> pa.Table:
+        """Pairs that reach the least count; the lower half of an id tells pairs of one part apart, or adds them up."""
+        return_memory()
+        pairs, n = _add_up_ids([(np.frombuffer(p, np.uint32), _widen(c)) for p, c in
+                                zip(table.column("pairs").to_pylist(), table.column("counts").to_pylist())])
+        return pa.table({"id": pairs[n >= least].astype(np.int64)})
+
+    _mark(known, rows.mapInArrow(count_pairs, "part int, pairs binary, counts binary")
+          .repartition(parts, "part").groupBy("part").applyInArrow(frequent_pairs, "id long"))
     shared = spark.sparkContext.broadcast((known, frequent))
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,14 +301,13 @@ def collocations(docs: DataFrame, least: int = 30, top: int = 2000, inside_perce
         def write(rows: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
             prefix = _prefixes(rows, frequent)
             order = np.argsort(prefix)
-            part = ((prefix[order] >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
+            part = part_of(prefix[order]).astype(np.int64)
             first = np.flatnonzero(np.diff(part, prepend=-1))
             out = []
             for at in np.split(order, first[1:]):
                 ids, place = np.unique(rows[at], return_inverse=True)
-                place = place.ravel().astype(np.uint16 if len(ids) <= 1 << 16 else np.uint32)
-                out.append((ids.tobytes(), place.tobytes(), counts[at].tobytes()))
-            return pa.RecordBatch.from_arrays([pa.array(part[first]), *(pa.array(x, pa.binary()) for x in zip(*out))],
+                out.append((ids.tobytes(), _narrow(place.ravel()), _narrow(counts[at])))
+            return pa.RecordBatch.from_arrays([pa.array(keys[part[first]]), *(pa.array(x, pa.binary()) for x in zip(*out))],
                                               ["part", "ids", "place", "counts"])
 
         for batch in batches:
@@ -247,9 +325,7 @@ def collocations(docs: DataFrame, least: int = 30, top: int = 2000, inside_perce
         return_memory()
         frequent, read = shared.value[1], []
         for ids, place, counts in zip(*(table.column(c).to_pylist() for c in ("ids", "place", "counts"))):
-            ids, counts = np.frombuffer(ids, np.uint64), np.frombuffer(counts, np.int64)
-            kind = np.uint16 if len(place) == 2 * LONGEST * len(counts) else np.uint32
-            read.append((ids[np.frombuffer(place, kind)].reshape(-1, LONGEST), counts))
+            read.append((np.frombuffer(ids, np.uint64)[_widen(place)].reshape(-1, LONGEST), _widen(counts)))
         rows, counts = _add_up(*(np.concatenate(x) for x in zip(*read)))
         phrases, sums = [], []
         for size in range(LONGEST, 1, -1):
