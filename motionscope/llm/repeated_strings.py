@@ -27,8 +27,9 @@ from motionscope.llm.tables import even_keys, stored
 from motionscope.llm.words import mix, return_memory, text_blocks
 
 TRIGGER = 16  # bytes
-PART_BYTES = 16 << 20  # text for each partition of triggers
-HELD_TRIGGERS = 1 << 20  # triggers that a task gathers before it sends them on
+BLOCK_BYTES = 1 << 20
+PART_BYTES = 8 << 20  # text for each partition of triggers
+HELD_TRIGGERS = 1 << 19  # triggers that a task gathers before it sends them on
 
 _VALUES = byte_values(13)
 
@@ -165,7 +166,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50, key: str = "doc_i
 
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for start, block in text_blocks(batch.column(1)):
+            for start, block in text_blocks(batch.column(1), BLOCK_BYTES):
                 data, bounds = _bytes(block)
                 position, row, trigger, phrase = find_triggers(data, bounds, length, powers)
                 held.append((ids[start + row], position - bounds[row], trigger, phrase))
@@ -214,7 +215,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50, key: str = "doc_i
         return_memory()
         weights = np.random.Generator(np.random.PCG64(17)).integers(1, 1 << 63, TRIGGER, dtype=np.uint64)
         for batch in batches:
-            for start, block in text_blocks(batch.column("text")):
+            for start, block in text_blocks(batch.column("text"), BLOCK_BYTES):
                 data, bounds = _bytes(block)
                 places = batch.column("at").slice(start, len(block))
                 row = np.repeat(np.arange(len(block)), pc.fill_null(pc.list_value_length(places), 0).to_numpy())
@@ -252,7 +253,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50, key: str = "doc_i
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return_memory()
         for batch in batches:
-            for start, block in text_blocks(batch.column("text")):
+            for start, block in text_blocks(batch.column("text"), BLOCK_BYTES):
                 data, bounds = _bytes(block)
                 places = batch.column("at").slice(start, len(block))
                 row = np.repeat(np.arange(len(block)), pc.fill_null(pc.list_value_length(places), 0).to_numpy())
