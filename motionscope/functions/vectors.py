@@ -40,6 +40,14 @@ def all_numbers(*cols) -> Column:
     return cond
 
 
+def all_finite(*cols) -> Column:
+    """True when no column is null, NaN or infinite."""
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.coalesce(F.abs(_col(c)) < F.lit(float("inf")), F.lit(False))
+    return cond
+
+
 def strictly_outside(v, lower, upper) -> Column:
     """True when ``v`` lies strictly below ``lower`` or above ``upper``; null never flags."""
     v = _col(v)

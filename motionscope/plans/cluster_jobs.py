@@ -6,12 +6,13 @@ nor NaN; repeated readings are separate points.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motionscope.functions.vectors import all_numbers
-from motionscope.operators import clustering, density, features
-from motionscope.schema import (AXES, DBSCAN_EPS, DBSCAN_MIN_SAMPLES, KMEANS_K, RIGHT_WRIST, SENSORS,
+from motionscope.functions.vectors import all_finite, all_numbers
+from motionscope.operators import cells, clustering, density, features
+from motionscope.schema import (AXES, DBSCAN_EPS, DBSCAN_MIN_SAMPLES, KMEANS_K, KMEANS_SEED, RIGHT_WRIST, SENSORS,
                                 SMALL_CLUSTER_PCT, WALKING)
 from motionscope.sources.tables import samples
 
@@ -68,6 +69,20 @@ def kmeans_per_group(spark: SparkSession, root: str, k: int = KMEANS_K) -> DataF
     return fit.labels.select("sample_id", "device_id", "activity", "cluster")
 
 
+def kmeans_elbow(spark: SparkSession, root: str, device: int = RIGHT_WRIST, activity: int = WALKING,
+                 least: int = 2, most: int = 12) -> DataFrame:
+    """Sum of squares and centres of k-means on one subset's accelerometer axes for every k, to choose k."""
+    rows = features.filter_device_activity(samples(spark, root), device, activity)
+    points = features.select_sensor_axes(rows.where(all_finite(*AXES["acc"])), "acc").persist(StorageLevel.MEMORY_AND_DISK)
+    if points.count() < most:
+        raise ValueError(f"k-means needs at least {most} points")
+    fits = cells.elbow(points, range(least, most + 1), KMEANS_SEED)
+    points.unpersist()
+    return spark.createDataFrame([(k, n, float(cost), [tuple(c) for c in centres.tolist()]) for k, (n, cost, centres) in
+                                  fits.items()],
+                                 "k int, n_points long, wcss double, centres array<struct<x:double,y:double,z:double>>")
+
+
 def cluster_sizes(spark: SparkSession, root: str, pct: float = SMALL_CLUSTER_PCT) -> DataFrame:
     """Size of each subset cluster, the small-cluster threshold and whether it falls under it."""
     return clustering.cluster_sizes(_fit(spark, root).labels, pct=pct)
