@@ -27,9 +27,9 @@ from motionscope.llm.tables import even_keys, stored
 from motionscope.llm.words import mix, return_memory, text_blocks
 
 TRIGGER = 16  # bytes
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 PART_BYTES = 8 << 20  # text for each partition of triggers
-HELD_TRIGGERS = 1 << 19  # triggers that a task gathers before it sends them on
+HELD_TRIGGERS = 1 << 18  # triggers that a task gathers before it sends them on
 
 _VALUES = byte_values(13)
 

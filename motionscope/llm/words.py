@@ -8,6 +8,7 @@ about 2^-60.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,6 +18,8 @@ import pyarrow as pa
 # Text handled at a time, in bytes; a longer document is handled alone.
 BLOCK_BYTES = 2 << 20
 
+_MMAP_THRESHOLD = -3  # glibc's number for the least size of memory that goes back when freed
+
 _SPACES = np.frombuffer(b" \t\n\v\f\r", np.uint8)
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -45,8 +48,11 @@ def _power_tables(n: int) -> list[np.ndarray]:
 
 
 def return_memory() -> None:
-    """Let Arrow hand freed memory back at once, as several tasks share a machine with the JVM."""
+    """Let Arrow and NumPy hand freed memory back at once, as several tasks share a machine with the JVM."""
     pa.set_memory_pool(pa.system_memory_pool())
+    libc = ctypes.CDLL(None)
+    if hasattr(libc, "mallopt"):
+        libc.mallopt(_MMAP_THRESHOLD, 1 << 18)
 
 
 def mix(h: np.ndarray) -> np.ndarray:
