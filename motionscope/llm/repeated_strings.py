@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from motionscope.llm.rolling import ByteHashes, byte_values
-from motionscope.llm.tables import even_keys, stored
+from motionscope.llm.tables import even_keys, small_batches, stored
 from motionscope.llm.words import mix, return_memory, text_blocks
 
 TRIGGER = 16  # bytes
@@ -202,9 +202,10 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50, key: str = "doc_i
             whole, pa.table({"doc": doc[later], "at": _spans(position[later], length), "open": np.zeros(later.sum(), bool)}),
             pa.table({"doc": doc[several], "at": position[several], "open": np.ones(several.sum(), bool)})])
 
-    found = stored(rows.where("doc is not null").mapInArrow(
-        gather, "part int, triggers binary, phrases binary, docs binary, positions binary")
-        .repartition(parts, "part").groupBy("part").applyInArrow(settle, "doc long, at long, open boolean"), "phrases")
+    with small_batches(spark):
+        found = stored(rows.where("doc is not null").mapInArrow(
+            gather, "part int, triggers binary, phrases binary, docs binary, positions binary")
+            .repartition(parts, "part").groupBy("part").applyInArrow(settle, "doc long, at long, open boolean"), "phrases")
     texts = rows.repartition(parts, "doc")
 
     def beside(places: DataFrame) -> DataFrame:
