@@ -19,6 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -67,7 +68,8 @@ def find_triggers(data: np.ndarray, bounds: np.ndarray, length: int, powers: dic
     row = row[found]
     start, end = np.maximum(found - span, bounds[row]), np.minimum(found + length, bounds[row + 1])
     phrase = mix(hashes(start, end) + ((found - start) * length + end - start).astype(np.uint64))
-    return found, row, at[found], phrase
+    # Triggers have low hashes; mixed once more, they spread evenly over partitions.
+    return found, row, mix(at[found] + np.uint64(1)), phrase
 
 
 def _first_holders(trigger: np.ndarray, phrase: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -84,6 +86,16 @@ def _spans(position: np.ndarray, length: int) -> np.ndarray:
     return np.maximum(position - length + TRIGGER, 0) << 32 | (position + length)
 
 
+def _joined(doc: np.ndarray, spans: np.ndarray) -> tuple[bytes, bytes]:
+    """Spans of equal length, joined where they overlap in one document, and their documents."""
+    order = np.lexsort((spans, doc))
+    doc, start, end = doc[order], spans[order] >> 32, spans[order] & 0xFFFFFFFF
+    first = np.ones(len(doc), bool)
+    first[1:] = (np.diff(doc) != 0) | (start[1:] > end[:-1])
+    last = np.append(first[1:], True)[:len(doc)]
+    return (start[first] << 32 | end[last]).tobytes(), doc[first].tobytes()
+
+
 def repeated_windows(phrases: np.ndarray, before: np.ndarray, after: np.ndarray, doc: np.ndarray,
                      length: int) -> tuple[np.ndarray, np.ndarray]:
     """How far the strings that an earlier document holds reach around each phrase's trigger.
@@ -144,7 +156,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50, key: str = "doc_i
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return_memory()
         powers: dict = {}
-        held, size, turn = [], 0, 0
+        held, size, turn, task = [], 0, 0, 97 * TaskContext.get().partitionId()
 
         def write() -> pa.RecordBatch:
             nonlocal turn
@@ -154,11 +166,9 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50, key: str = "doc_i
             later = np.zeros(len(doc), bool)
             later[order] = (doc[order] >> bits) > first
             part = ((trigger >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
-            out = []
-            for p, at in [(turn % parts, np.flatnonzero(later)), *_by_part(part, np.flatnonzero(~later), doc)]:
-                settled = p == turn % parts and not out
-                out.append((keys[p], b"" if settled else trigger[at].astype(np.uint32).tobytes(),
-                            b"" if settled else phrase[at].tobytes(), doc[at].tobytes(),
+            out = [(keys[(task + turn) % parts], b"", *_joined(doc[later], _spans(position[later], length)), b"")]
+            for p, at in _by_part(part, np.flatnonzero(~later), doc):
+                out.append((keys[p], trigger[at].astype(np.uint32).tobytes(), phrase[at].tobytes(), doc[at].tobytes(),
                             position[at].astype(np.uint32).tobytes()))
             turn += 1
             return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*out), [pa.int32()] + [pa.binary()] * 4)],
@@ -180,14 +190,12 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50, key: str = "doc_i
     def settle(table: pa.Table) -> pa.Table:
         """Spans of phrases that an earlier document holds whole, and phrases that are still to be compared."""
         return_memory()
-        size = [len(x) // 4 for x in table.column("positions").to_pylist()]
-        open_ = np.repeat([len(x) > 0 for x in table.column("triggers").to_pylist()], size)
-        trigger, phrase, doc, position = (np.frombuffer(b"".join(table.column(c).to_pylist()), kind) for c, kind in
-                                          (("triggers", np.uint32), ("phrases", np.uint64), ("docs", np.int64),
-                                           ("positions", np.uint32)))
+        rows = list(zip(*(table.column(c).to_pylist() for c in ("triggers", "phrases", "docs", "positions"))))
+        at, of = (np.frombuffer(b"".join(r[i] for r in rows if not r[0]), np.int64) for i in (1, 2))
+        whole = pa.table({"doc": of, "at": at, "open": np.zeros(len(of), bool)})
+        trigger, phrase, doc, position = (np.frombuffer(b"".join(r[i] for r in rows if r[0]), kind) for i, kind in
+                                          enumerate((np.uint32, np.uint64, np.int64, np.uint32)))
         position = position.astype(np.int64)
-        whole = pa.table({"doc": doc[~open_], "at": _spans(position[~open_], length), "open": np.zeros((~open_).sum(), bool)})
-        doc, position = doc[open_], position[open_]
         order, group, first = _first_holders(trigger, phrase, doc >> bits)
         doc, position, trigger = doc[order], position[order], trigger[order]
         later = (doc >> bits) > first
