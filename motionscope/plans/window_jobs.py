@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motionscope.functions.vectors import all_finite, magnitude
-from motionscope.operators import moments, significance, windows
+from motionscope.operators import moments, separation, significance, windows
 from motionscope.operators.materialize import checkpoint_small
 from motionscope.schema import AXES, SENSORS
 from motionscope.session import new_work_dir
@@ -40,6 +40,11 @@ def feature_pca(spark: SparkSession, root: str) -> DataFrame:
     return moments.principal_components(_vectors(spark, root), len(windows.VECTOR_FEATURES))
 
 
+def feature_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """How well each window feature separates the activities, per device."""
+    return separation.feature_scores(_vectors(spark, root), windows.VECTOR_FEATURES)
+
+
 def activity_significance(spark: SparkSession, root: str) -> DataFrame:
     """Whether each device's motion magnitudes differ between activities, and how much."""
     entries = [F.struct(F.lit(s).alias("sensor"), F.when(all_finite(*AXES[s]), magnitude(*AXES[s])).alias("value"))

@@ -22,6 +22,12 @@ def test_features_are_written_and_the_jobs_build_on_them(spark, scratch_dir):
     assert components.groupby("device_id")["n"].first().sum() == found.count()
 
 
+def test_ranking_scores_every_feature_of_every_device(spark):
+    found = window_jobs.feature_ranking(spark, data_root("sf0.001")).toPandas()
+    assert (found.groupby("device_id")["feature"].nunique() == 21).all() and len(found) % 21 == 0
+    assert found["relieff_weight"].between(-1, 1).all() and (found["fisher_score"].dropna() >= 0).all()
+
+
 def test_significance_has_a_row_per_device_and_sensor(spark):
     found = window_jobs.activity_significance(spark, data_root("sf0.001")).collect()
     assert len({(r["device_id"], r["sensor"]) for r in found}) == len(found) > 0
