@@ -1,18 +1,16 @@
 """Exact and approximate quantiles per group, IQR fences and box statistics.
 
 Exact quantiles interpolate linearly at position ``p * (n - 1)`` of a group's
-sorted non-null values.  They are computed without holding any group in one
-task: values are range-partitioned and sorted on (group, value), every
-partition block of a group is counted, and running block counts turn each
-row's position inside its partition into its rank inside the group.  Only the
-rows at the wanted ranks are then picked out, by their unique row ids.
+sorted non-null values.  They are found without sorting all values: a sketch
+brackets each wanted rank between two values, one pass counts what lies outside
+the brackets, and only values inside are kept, equal ones as one row with their
+number.  Running counts over those rows give exact ranks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,69 +21,85 @@ from motionscope.schema import IQR_MULTIPLIER
 QUARTILES = (0.25, 0.75)
 BOX_LEVELS = (0.25, 0.5, 0.75)
 APPROX_ACCURACY = 10_000
+# Sketches that bracket a rank are off by up to a share of 1 / BRACKET_ACCURACY of the group.
+BRACKET_ACCURACY = 2_000
 
 
 def _level_name(p: float) -> str:
     return {0.25: "q1", 0.5: "median", 0.75: "q3"}.get(p, f"p{int(round(p * 1000)):03d}")
 
 
-def exact_quantiles(df: DataFrame, by: Sequence[str], value: str = "value",
-                    levels: Sequence[float] = BOX_LEVELS, num_partitions: int | None = None) -> DataFrame:
+def _brackets(values: DataFrame, by: list[str], levels: Sequence[float], accuracy: int, margin: float) -> DataFrame:
+    """Per group and level the values ``_from`` and ``_to`` between which the wanted ranks lie, as arrays.
+
+    Groups too small for the margin to span a few ranks are bracketed whole.
+    """
+    v = F.col("_v")
+    near = [p + side * margin for side in (-1, 1) for p in levels]
+    sketch = F.percentile_approx(v, [min(max(p, 0.0), 1.0) for p in near], accuracy)
+    found = values.groupBy(*by).agg(F.count(v).alias("_n"), F.min(v).alias("_min"), F.max(v).alias("_max"), sketch.alias("_q"))
+    whole = F.col("_n") * margin < 4
+    ends = [F.when(whole | F.lit(not 0 < p < 1), F.col("_min" if i < len(levels) else "_max")).otherwise(F.col("_q")[i])
+            for i, p in enumerate(near)]
+    return found.select(*by, F.array(*ends[:len(levels)]).alias("_from"), F.array(*ends[len(levels):]).alias("_to"))
+
+
+def _ranked(counted: DataFrame, by: list[str], order: list[str], parts: int) -> DataFrame:
+    """``counted`` with ``_below``, the rows of the group ordered before this one's, and ``_n``, all of the group.
+
+    Counts run within ranges first, then over the ranges' totals, so no group has to fit into one task.
+    """
+    # Written once, as each range's number must stay the same in all later uses.
+    ranges = checkpoint_small(counted.repartitionByRange(parts, *by, *order).withColumn("_range", F.spark_partition_id()),
+                              "value-ranges")
+    group = Window.partitionBy(*by)
+    totals = ranges.groupBy(*by, "_range").agg(F.sum("_m").alias("_held")).select(
+        *by, "_range", F.sum("_held").over(group).alias("_n"),
+        (F.sum("_held").over(group.orderBy("_range")) - F.col("_held")).alias("_before"))
+    inside = F.sum("_m").over(Window.partitionBy(*by, "_range").orderBy(*order)) - F.col("_m")
+    return join_small(ranges.withColumn("_inside", inside), totals, [*by, "_range"]) \
+        .withColumn("_below", F.col("_before") + F.col("_inside"))
+
+
+def exact_quantiles(df: DataFrame, by: Sequence[str], value: str = "value", levels: Sequence[float] = BOX_LEVELS,
+                    num_partitions: int | None = None, accuracy: int = BRACKET_ACCURACY) -> DataFrame:
     """One row per group with a non-null value: ``by``, ``n`` and one column per level.
 
     Columns are named q1, median, q3 for the quartiles and pNNN otherwise.
+    A smaller ``accuracy`` makes smaller sketches and keeps more values.
     """
     by = list(by)
-    spark = df.sparkSession
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     values = df.select(*by, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-    ordered = (values.repartitionByRange(parts, *by, "_v")
-               .sortWithinPartitions(*by, "_v")
-               .withColumn("_mid", F.monotonically_increasing_id())
-               .persist(StorageLevel.MEMORY_AND_DISK))
-
-    # One row per (partition, group) block: its size and first row id.
-    blocks = ordered.groupBy(F.shiftright("_mid", 33).alias("_pid"), *by).agg(
-        F.count(F.lit(1)).alias("_c"), F.min("_mid").alias("_m0"))
-    running = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, 0)
-    blocks = (blocks.withColumn("_start", F.sum("_c").over(running) - F.col("_c"))
-              .withColumn("_n", F.sum("_c").over(Window.partitionBy(*by))))
-    # Pin the block table: row ids are only meaningful for the cached sort
-    # they came from, so nothing downstream may re-evaluate them.
-    blocks = checkpoint_small(blocks)
-
-    # Wanted 0-based ranks: floor and ceiling of p * (n - 1) for every level.
-    wanted = []
-    for i, p in enumerate(levels):
-        pos = F.lit(float(p)) * (F.col("_n") - 1)
-        lo = F.floor(pos).cast("bigint")
-        hi = F.ceil(pos).cast("bigint")
-        wanted.append(F.struct(F.lit(i).alias("_lvl"), F.lit("lo").alias("_end"), lo.alias("_rank")))
-        wanted.append(F.struct(F.lit(i).alias("_lvl"), F.lit("hi").alias("_end"), hi.alias("_rank")))
-    groups = blocks.select(*by, "_n").distinct()
-    targets = groups.select(*by, "_n", F.inline(F.array(*wanted)))
-    # Locate each wanted rank in the block that holds it: a join of two small tables.
-    located = (targets.join(blocks.drop("_n"), by)
-               .where((F.col("_rank") >= F.col("_start")) & (F.col("_rank") < F.col("_start") + F.col("_c")))
-               .select(*by, "_n", "_lvl", "_end", (F.col("_m0") + F.col("_rank") - F.col("_start")).alias("_mid")))
-    picked = join_small(ordered.select("_mid", "_v"), located, "_mid")
-
-    aggs = []
-    for i, p in enumerate(levels):
-        lo_v = F.max(F.when((F.col("_lvl") == i) & (F.col("_end") == "lo"), F.col("_v")))
-        hi_v = F.max(F.when((F.col("_lvl") == i) & (F.col("_end") == "hi"), F.col("_v")))
-        aggs += [lo_v.alias(f"_lo{i}"), hi_v.alias(f"_hi{i}")]
-    wide = picked.groupBy(*by, "_n").agg(*aggs)
-    cols = []
+    margin = 2 / accuracy
+    while True:
+        result = checkpoint_small(_quantiles_between(values, by, levels, parts, accuracy, margin))
+        names = [_level_name(p) for p in levels]
+        # A wanted rank outside its bracket has no value; a margin of 1 takes in every rank.
+        if margin >= 1 or result.where(" OR ".join(f"{c} IS NULL" for c in names)).isEmpty():
+            return result
+        margin *= 10
+
+
+def _quantiles_between(values: DataFrame, by: list[str], levels: Sequence[float], parts: int, accuracy: int,
+                       margin: float) -> DataFrame:
+    v = F.col("_v")
+    placed = join_small(values, _brackets(values, by, levels, accuracy, margin), by)
+    above = [F.size(F.filter(ends, test)) for ends, test in (("_from", lambda x: v >= x), ("_to", lambda x: v > x))]
+    # Brackets reached and left: their sum orders the stretches between all ends, and only inside a bracket do they differ.
+    counted = placed.select(*by, (above[0] + above[1]).alias("_zone"), F.when(above[0] > above[1], v).alias("_v")) \
+        .groupBy(*by, "_zone", "_v").agg(F.count(F.lit(1)).alias("_m"))
+    ranked = _ranked(counted, by, ["_zone", "_v"], parts)
+
+    aggs, cols = [], []
     for i, p in enumerate(levels):
-        pos = F.lit(float(p)) * (F.col("_n") - 1)
-        frac = pos - F.floor(pos)
-        q = F.col(f"_lo{i}") + (F.col(f"_hi{i}") - F.col(f"_lo{i}")) * frac
-        cols.append(q.alias(_level_name(p)))
-    result = checkpoint_small(wide.select(*by, F.col("_n").alias("n"), *cols))
-    ordered.unpersist()
-    located.unpersist()
-    return result
+        place = F.lit(float(p)) * (F.col("_n") - 1)
+        for end, rank in (("lo", F.floor(place)), ("hi", F.ceil(place))):
+            held = (F.col("_below") <= rank) & (rank < F.col("_below") + F.col("_m"))
+            aggs.append(F.max(F.when(held, v)).alias(f"_{end}{i}"))
+        share = place - F.floor(place)
+        cols.append((F.col(f"_lo{i}") + (F.col(f"_hi{i}") - F.col(f"_lo{i}")) * share).alias(_level_name(p)))
+    return ranked.groupBy(*by, "_n").agg(*aggs).select(*by, F.col("_n").alias("n"), *cols)
 
 
 def approx_quantiles(df: DataFrame, by: Sequence[str], value: str = "value",

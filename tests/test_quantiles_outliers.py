@@ -55,6 +55,33 @@ def test_exact_quantiles_equal_numpy_for_any_partitioning(spark, rows, parts):
             assert math.isclose(got[g][name], expected, rel_tol=1e-9, abs_tol=1e-6), (g, name)
 
 
+def test_exact_quantiles_of_large_groups_keep_few_rows(spark):
+    rng = np.random.default_rng(8)
+    spread = rng.normal(size=6000)
+    # Group 2 holds one value nine times out of ten.
+    heavy = np.where(rng.random(6000) < 0.9, 1.5, rng.normal(size=6000))
+    df = _long(spark, [(g, float(v)) for g, values in ((1, spread), (2, heavy)) for v in values]).repartition(5)
+    got = _by_group(quantiles.exact_quantiles(df, ["g"], accuracy=200))
+    for g, values in ((1, spread), (2, heavy)):
+        for level, name in ((0.25, "q1"), (0.5, "median"), (0.75, "q3")):
+            assert math.isclose(got[g][name], float(np.quantile(values, level)), rel_tol=1e-12), (g, name)
+
+
+def test_a_missed_bracket_is_widened(spark, monkeypatch):
+    asked = []
+    brackets = quantiles._brackets
+
+    def narrow(values, by, levels, accuracy, margin):
+        asked.append(margin)
+        found = brackets(values, by, levels, accuracy, margin)
+        # The first brackets are moved off the wanted ranks.
+        return found.withColumn("_from", F.col("_to")) if len(asked) == 1 else found
+
+    monkeypatch.setattr(quantiles, "_brackets", narrow)
+    got = _by_group(quantiles.exact_quantiles(_long(spark, [(1, float(v)) for v in range(5000)]), ["g"], accuracy=200))
+    assert len(asked) == 2 and (got[1]["q1"], got[1]["median"], got[1]["q3"]) == (1249.75, 2499.5, 3749.25)
+
+
 def test_whiskers_are_observations_inside_the_fences(spark):
     values = [1, 2, 3, 4, 5, 100]
     box = _by_group(quantiles.box_stats(_long(spark, [(1, float(v)) for v in values]), ["g"]))[1]
