@@ -48,6 +48,11 @@ def all_finite(*cols) -> Column:
     return cond
 
 
+def finite_magnitude(x, y, z) -> Column:
+    """Like :func:`magnitude`, and also null when an axis is infinite."""
+    return F.when(all_finite(x, y, z), magnitude(x, y, z))
+
+
 def strictly_outside(v, lower, upper) -> Column:
     """True when ``v`` lies strictly below ``lower`` or above ``upper``; null never flags."""
     v = _col(v)

@@ -44,21 +44,22 @@ def _brackets(values: DataFrame, by: list[str], levels: Sequence[float], accurac
     return found.select(*by, F.array(*ends[:len(levels)]).alias("_from"), F.array(*ends[len(levels):]).alias("_to"))
 
 
-def _ranked(counted: DataFrame, by: list[str], order: list[str], parts: int) -> DataFrame:
-    """``counted`` with ``_below``, the rows of the group ordered before this one's, and ``_n``, all of the group.
+def running_sums(counted: DataFrame, by: list[str], order: list[str], sums: Sequence[str], parts: int) -> DataFrame:
+    """``counted`` with ``<sum>_upto``, the running sum in ``order`` within ``by``, and ``<sum>_all``, that of the group.
 
-    Counts run within ranges first, then over the ranges' totals, so no group has to fit into one task.
+    Sums run within ranges first, then over the ranges' totals, so no group has to fit into one task.
     """
     # Written once, as each range's number must stay the same in all later uses.
     ranges = checkpoint_small(counted.repartitionByRange(parts, *by, *order).withColumn("_range", F.spark_partition_id()),
                               "value-ranges")
     group = Window.partitionBy(*by)
-    totals = ranges.groupBy(*by, "_range").agg(F.sum("_m").alias("_held")).select(
-        *by, "_range", F.sum("_held").over(group).alias("_n"),
-        (F.sum("_held").over(group.orderBy("_range")) - F.col("_held")).alias("_before"))
-    inside = F.sum("_m").over(Window.partitionBy(*by, "_range").orderBy(*order)) - F.col("_m")
-    return join_small(ranges.withColumn("_inside", inside), totals, [*by, "_range"]) \
-        .withColumn("_below", F.col("_before") + F.col("_inside"))
+    totals = ranges.groupBy(*by, "_range").agg(*(F.sum(c).alias(c) for c in sums)).select(
+        *by, "_range", *(F.sum(c).over(group).alias(f"{c}_all") for c in sums),
+        *((F.sum(c).over(group.orderBy("_range")) - F.col(c)).alias(f"{c}_before") for c in sums))
+    inside = Window.partitionBy(*by, "_range").orderBy(*order)
+    joined = join_small(ranges.withColumns({f"{c}_upto": F.sum(c).over(inside) for c in sums}), totals, [*by, "_range"])
+    return joined.withColumns({f"{c}_upto": F.col(f"{c}_before") + F.col(f"{c}_upto") for c in sums}) \
+        .drop("_range", *(f"{c}_before" for c in sums))
 
 
 def exact_quantiles(df: DataFrame, by: Sequence[str], value: str = "value", levels: Sequence[float] = BOX_LEVELS,
@@ -89,13 +90,13 @@ def _quantiles_between(values: DataFrame, by: list[str], levels: Sequence[float]
     # Brackets reached and left: their sum orders the stretches between all ends, and only inside a bracket do they differ.
     counted = placed.select(*by, (above[0] + above[1]).alias("_zone"), F.when(above[0] > above[1], v).alias("_v")) \
         .groupBy(*by, "_zone", "_v").agg(F.count(F.lit(1)).alias("_m"))
-    ranked = _ranked(counted, by, ["_zone", "_v"], parts)
+    ranked = running_sums(counted, by, ["_zone", "_v"], ["_m"], parts).withColumnRenamed("_m_all", "_n")
 
     aggs, cols = [], []
     for i, p in enumerate(levels):
         place = F.lit(float(p)) * (F.col("_n") - 1)
         for end, rank in (("lo", F.floor(place)), ("hi", F.ceil(place))):
-            held = (F.col("_below") <= rank) & (rank < F.col("_below") + F.col("_m"))
+            held = (F.col("_m_upto") - F.col("_m") <= rank) & (rank < F.col("_m_upto"))
             aggs.append(F.max(F.when(held, v)).alias(f"_{end}{i}"))
         share = place - F.floor(place)
         cols.append((F.col(f"_lo{i}") + (F.col(f"_hi{i}") - F.col(f"_lo{i}")) * share).alias(_level_name(p)))

@@ -10,9 +10,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motionscope.functions.vectors import all_finite, all_numbers
-from motionscope.operators import cells, clustering, density, features
-from motionscope.schema import (AXES, DBSCAN_EPS, DBSCAN_MIN_SAMPLES, KMEANS_K, KMEANS_SEED, RIGHT_WRIST, SENSORS,
+from motionscope.functions.vectors import all_finite, all_numbers, finite_magnitude
+from motionscope.operators import cells, clustering, density, features, outliers
+from motionscope.operators.materialize import checkpoint_small
+from motionscope.schema import (AXES, DBSCAN_EPS, DBSCAN_MIN_SAMPLES, KMEANS_K, KMEANS_SEED, NORMS, RIGHT_WRIST, SENSORS,
                                 SMALL_CLUSTER_PCT, WALKING)
 from motionscope.sources.tables import samples
 
@@ -182,3 +183,46 @@ n AS (SELECT a.sample_id, bool_or(b.is_core) AS near_core FROM k a JOIN k b
       GROUP BY a.sample_id)
 SELECT k.sample_id, k.device_id, k.activity, k.is_core, NOT k.is_core AND NOT n.near_core AS is_outlier
 FROM k JOIN n USING (sample_id)"""
+
+
+def dbscan_outliers_by_sensor(spark: SparkSession, root: str, device: int = RIGHT_WRIST, activity: int = WALKING,
+                              eps: float = DBSCAN_EPS, min_samples: int = DBSCAN_MIN_SAMPLES) -> DataFrame:
+    """DBSCAN noise on each sensor's axes for every sample of a subset; null where a sensor has no finite point."""
+    rows = features.filter_device_activity(samples(spark, root), device, activity)
+    points = features.axes_long(rows).where(all_finite("x", "y", "z"))
+    flags = density.dbscan_noise(points, eps, min_samples, by=["sensor"], count_neighbors=False)
+    noise = [F.max(F.when(F.col("sensor") == s, F.col("is_outlier"))).alias(f"{s}_out") for s in SENSORS]
+    return rows.select("sample_id").join(flags.groupBy("sample_id").agg(*noise), "sample_id", "left")
+
+
+def _sensor_noise_sql(sensor: str) -> str:
+    near = " + ".join(f"(a.{c} - b.{c}) * (a.{c} - b.{c})" for c in AXES[sensor])
+    return f"""{sensor}_p AS (SELECT * FROM s WHERE {" AND ".join(f"isfinite({c})" for c in AXES[sensor])}),
+{sensor}_k AS (SELECT a.* FROM {sensor}_p a SEMI JOIN
+  (SELECT a.sample_id FROM {sensor}_p a JOIN {sensor}_p b ON {near} <= 0.25e0 GROUP BY ALL HAVING count(*) >= 20) c USING (sample_id)),
+{sensor} AS (SELECT sample_id, NOT EXISTS (SELECT 1 FROM {sensor}_k b WHERE {near} <= 0.25e0) AS {sensor}_out FROM {sensor}_p a)"""
+
+
+DBSCAN_OUTLIERS_BY_SENSOR_SQL = f"""WITH s AS (SELECT * FROM motion_samples WHERE device_id = 2 AND activity = 4),
+{", ".join(map(_sensor_noise_sql, SENSORS))}
+SELECT sample_id, acc_out, gyro_out, mag_out
+FROM s LEFT JOIN acc USING (sample_id) LEFT JOIN gyro USING (sample_id) LEFT JOIN mag USING (sample_id)"""
+
+
+def outlier_flags_all_detectors(spark: SparkSession, root: str, threshold: float = 3.0) -> DataFrame:
+    """Flags of all four detectors for every sample, each within the sample's device and activity.
+
+    Clusters and DBSCAN noise are null where the accelerometer has no finite
+    point, clusters also in groups with fewer points than clusters.
+    """
+    by = ["device_id", "activity"]
+    rows = samples(spark, root)
+    points = features.select_sensor_axes(rows.where(all_finite(*AXES["acc"])), "acc", keep=("sample_id", *by))
+    labels = clustering.kmeans(points, by=by, min_points="skip").labels
+    clusters = clustering.small_cluster_outliers(labels, by=by).select("sample_id", "cluster", F.col("is_outlier").alias("kmeans_out"))
+    noise = density.dbscan_noise(points, by=by, count_neighbors=False).select("sample_id", F.col("is_outlier").alias("dbscan_out"))
+    norms = checkpoint_small(rows.select("sample_id", *by, *(finite_magnitude(*AXES[s]).alias(NORMS[s]) for s in SENSORS)), "norms")
+    fenced = outliers.iqr_outliers(norms, by=by).withColumnRenamed("is_outlier", "iqr_out")
+    scored = outliers.zscore_outliers(fenced, threshold, by=by).withColumnRenamed("is_outlier", "zscore_out")
+    return scored.join(clusters, "sample_id", "left").join(noise, "sample_id", "left") \
+        .select("sample_id", *by, "iqr_out", "zscore_out", "cluster", "kmeans_out", "dbscan_out")

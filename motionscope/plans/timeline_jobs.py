@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from motionscope.functions.vectors import all_finite, magnitude
+from motionscope.functions.vectors import all_finite, finite_magnitude
 from motionscope.operators import features, outliers, timeline
 from motionscope.operators.materialize import checkpoint_small
 from motionscope.plans.sql_parts import MAGNITUDES_CTE, moments_cte, zscores_cte
@@ -27,7 +27,7 @@ _READINGS = """r AS (
 
 
 def _finite_magnitudes() -> dict:
-    return {NORMS[s]: F.when(all_finite(*AXES[s]), magnitude(*AXES[s])) for s in SENSORS}
+    return {NORMS[s]: finite_magnitude(*AXES[s]) for s in SENSORS}
 
 
 def activity_bouts(spark: SparkSession, root: str) -> DataFrame:
