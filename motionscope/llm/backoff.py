@@ -36,7 +36,8 @@ FLOOR = 0.1  # added to every count of a word alone
 RANGE_BYTES = 8 << 20  # text per range of word hashes
 SPLIT_RANGES = 4  # words and pairs with the uses of more ranges are dealt over several
 SAMPLE_BYTES = 64 << 20  # text in which such words and pairs are looked for
-CHUNK_WORDS, CHUNK_DOCS = 1_000_000, 60_000  # what one task packs at a time
+CHUNK_WORDS, CHUNK_DOCS = 1_000_000, 60_000  # what one task packs at a time; documents have 16-bit numbers
+READ_DOCS = 10_000  # rows looked at before a pack may close
 
 END, BEGIN = np.uint64(0xA5A5A5A5A5A5A5A5), np.uint64(0x5A5A5A5A5A5A5A5A)
 _NO_ID = -2 ** 63
@@ -63,6 +64,12 @@ def _long(data: bytes) -> np.ndarray:
     return out.reshape(-1).view("<u8")
 
 
+def _pair_counts(counts: bytes, befores: bytes) -> np.ndarray:
+    """Counts of pairs: 32 bits each, or 64 where frequent pairs are stored."""
+    wide = len(counts) * 6 == len(befores) * 8
+    return np.frombuffer(counts, np.uint64 if wide else np.uint32).astype(np.int64)
+
+
 def _firsts(*keys: np.ndarray) -> np.ndarray:
     """Where a new combination of sorted keys begins."""
     new = np.zeros(len(keys[0]), bool)
@@ -164,7 +171,7 @@ def _frequent(rows: DataFrame, size: int, parts: int) -> tuple[Frequent, Frequen
         table.total[at] = r["n"]
     one = np.ones(1, np.uint32).tobytes()
     return words, pairs, [("counts", 0, 0, 0, None, pair_word[i:i + 1].tobytes(), one, _short(pair_before[i:i + 1]).tobytes(),
-                           pairs.total[i:i + 1].astype(np.uint32).tobytes()) for i in np.flatnonzero(pairs.total)]
+                           pairs.total[i:i + 1].astype(np.uint64).tobytes()) for i in np.flatnonzero(pairs.total)]
 
 
 def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
@@ -304,7 +311,7 @@ def backoff_scores(docs: DataFrame, train: Column, key: str = "doc_id", text: st
         return_memory()
         chunk = TaskContext.get().partitionId() << 32
         words, ids, trained, n = [], [], [], 0
-        for batch in batches:
+        for batch in (b.slice(at, READ_DOCS) for b in batches for at in range(0, len(b), READ_DOCS)):
             for begin, block in text_blocks(batch.column(2)):
                 found, bounds = word_hashes(block)
                 for row, (a, b) in enumerate(zip(bounds, bounds[1:]), begin):
@@ -312,7 +319,7 @@ def backoff_scores(docs: DataFrame, train: Column, key: str = "doc_id", text: st
                 ids.append(batch.column(0).slice(begin, len(block)).to_numpy())
                 trained.append(batch.column(1).slice(begin, len(block)).to_numpy(zero_copy_only=False))
                 n += len(found)
-                if n >= CHUNK_WORDS or len(words) > CHUNK_DOCS - 10_000:
+                if n >= CHUNK_WORDS or len(words) > CHUNK_DOCS - READ_DOCS:
                     yield _pack(words, np.concatenate(ids), np.concatenate(trained), parts, chunk, frequent)
                     chunk, words, ids, trained, n = chunk + 1, [], [], [], 0
         if words:
@@ -329,15 +336,15 @@ def backoff_scores(docs: DataFrame, train: Column, key: str = "doc_id", text: st
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for words, n in zip(batch.column(0), batch.column(1)):
-                n = np.frombuffer(n.as_py(), np.uint32).astype(np.int64)
+            for words, befores, n in zip(*batch.columns):
+                n = _pair_counts(n.as_py(), befores.as_py())
                 words = np.frombuffer(words.as_py(), np.uint64)
                 rare = np.count_nonzero(frequent[0].find(words, frequent[0].ranges, 0) == 0)
                 often = np.bincount(np.minimum(n, RELIABLE + 2), minlength=RELIABLE + 3)[:-1]
                 yield pa.RecordBatch.from_arrays([pa.array([*range(len(often)), -1, -2]),
                                                   pa.array([*often, n.sum(), rare], pa.int64())], ["r", "n"])
 
-    found = {r["r"]: r["n"] for r in counts.select("a", "d").mapInArrow(frequencies, "r long, n long")
+    found = {r["r"]: r["n"] for r in counts.select("a", "c", "d").mapInArrow(frequencies, "r long, n long")
              .groupBy("r").agg(F.sum("n").alias("n")).collect()}
     tokens, vocabulary = found.get(-1, 0), found.get(-2, 0) + np.count_nonzero(frequent[0].total)
     less = discounted(np.array([found.get(r, 0) for r in range(RELIABLE + 2)], float))
@@ -353,7 +360,7 @@ def backoff_scores(docs: DataFrame, train: Column, key: str = "doc_id", text: st
                 by = np.argsort(before, kind="stable")
                 before = before[by]
                 if kind == "counts":
-                    n, per_word = (np.frombuffer(x, np.uint32).astype(np.int64) for x in (d, b))
+                    n, per_word = _pair_counts(d, c), np.frombuffer(b, np.uint32).astype(np.int64)
                     alone = np.add.reduceat(n, np.cumsum(per_word) - per_word)
                     alone = np.repeat(frequent[0].find(np.frombuffer(a, np.uint64), frequent[0].total, alone), per_word) + FLOOR
                     off = np.where(n > RELIABLE, 0.5, n - less[np.minimum(n, RELIABLE)])

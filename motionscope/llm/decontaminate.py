@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from motionscope.llm.words import return_memory
+
 # Characters of items searched in one pass over the documents; larger benchmarks take several passes.
 BLOCK_CHARS = 1_000_000
 
@@ -130,20 +132,21 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, text: str = "text",
     """
     keep = [c for c in (docs.columns if keep is None else keep) if c != matches]
     out = docs.select(*dict.fromkeys([*keep, text])).withColumn(matches, F.array().cast(T.ArrayType(MATCH)))
-    items = benchmark.where(F.trim(item_text) != "").groupBy(F.col(item_text).alias("t")) \
-        .agg(F.min(item_key).cast("long").alias("i"))
-    seen: set[str] = set()
+
+    def normal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = pa.array([normalised(t) for t in batch.column(1).to_pylist()], pa.string())
+            yield pa.RecordBatch.from_arrays([batch.column(0), texts], ["i", "t"])
+
+    items = benchmark.where(F.col(item_text).isNotNull()).select(F.col(item_key).cast("long").alias("i"), F.col(item_text).alias("t")) \
+        .mapInArrow(normal, "i long, t string").where("t <> ''").groupBy("t").agg(F.min("i").alias("i"))
     block: list[tuple[int, str]] = []
     size = 0
     for row in items.orderBy("i", "t").toLocalIterator():
-        item = normalised(row["t"])
-        if item and item not in seen:
-            seen.add(item)
-            block.append((row["i"], item))
-            size += len(item)
+        block.append((row["i"], row["t"]))
+        size += len(row["t"])
         if size >= BLOCK_CHARS:
             out, block, size = _search(out, block, text, matches, max_errors), [], 0
-            seen.clear()
     if block:
         out = _search(out, block, text, matches, max_errors)
     return out.select(*keep, matches)
@@ -154,6 +157,7 @@ def _search(docs: DataFrame, items: list[tuple[int, str]], text: str, matches: s
     at, to = docs.columns.index(text), docs.columns.index(matches)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return_memory()
         search = Searcher(shared.value, max_errors)
         for batch in batches:
             columns = list(batch.columns)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from motionscope.llm.passages import original_key, ranked
 from motionscope.llm.tables import stored
-from motionscope.llm.words import mix, text_blocks, text_units
+from motionscope.llm.words import mix, return_memory, text_blocks, text_units
 
 _PLACE = "rank long, digest long, again boolean"
 _PAIR = "rank long, version long, line int, start int, end int, digest long, again boolean, piece string"
@@ -44,6 +44,7 @@ def repeated_line_chunks(docs: DataFrame, key: str = "doc_id", text: str = "text
     """
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return_memory()
         for batch in batches:
             for begin, block in text_blocks(batch.column(1)):
                 row, _, _, digest = line_pairs(block)
@@ -55,6 +56,7 @@ def repeated_line_chunks(docs: DataFrame, key: str = "doc_id", text: str = "text
                                                  ["rank", "digest", "again"])
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return_memory()
         for batch in batches:
             for begin, block in text_blocks(batch.column(2)):
                 row, start, end, digest = line_pairs(block)

@@ -50,6 +50,7 @@ def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", run_words: int = RUN_WORDS) -> DataFrame:
     """Stretches of documents that repeat earlier ones: key, version, start, end and the key where it stands first.
 
+    A run of repeated units gives one stretch for each document it repeats.
     Documents rank by ``key``, null keys last; rows sharing a key count as one
     document, and ``version`` (the text's xxhash64) tells them apart.  Spans
     are code points of the text, the end excluded.  Null and empty texts have
@@ -62,11 +63,13 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     later = units.join(repeated, "digest").where((F.col("rank") > F.col("first")) | F.col("again"))
     in_order = Window.partitionBy("rank", "version").orderBy("unit")
     runs = later.dropDuplicates(["rank", "version", "unit"]).withColumn("run", F.col("unit") - F.row_number().over(in_order))
-    counted = F.sum(F.when(F.col("words") >= UNIT_WORDS, F.col("words")).otherwise(0))
-    return (runs.groupBy("rank", "version", "run")
-            .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("first").alias("first"),
-                 counted.alias("words"))
-            .where(F.col("words") >= run_words)
+    run = Window.partitionBy("rank", "version", "run")
+    counted = F.sum(F.when(F.col("words") >= UNIT_WORDS, F.col("words")).otherwise(0)).over(run)
+    # Within a run, units of one source in a row have the same difference between their two numbers.
+    source = F.row_number().over(run.orderBy("unit")) - F.row_number().over(
+        Window.partitionBy("rank", "version", "run", "first").orderBy("unit"))
+    return (runs.withColumns({"counted": counted, "part": source}).where(F.col("counted") >= run_words)
+            .groupBy("rank", "version", "run", "first", "part").agg(F.min("start").alias("start"), F.max("end").alias("end"))
             .select(original_key("rank").alias(key), "version", "start", "end", original_key("first").alias("first_key")))
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers
 
-from motionscope.llm.words import text_blocks
+from motionscope.llm.words import return_memory, text_blocks
 
 MARK = "▁"  # stands for a space in pieces
 BLOCK_BYTES = 16 << 20
@@ -188,6 +188,7 @@ def encode_pieces(docs: DataFrame, model: bytes, text: str = "text", ids: str =
                            T.StructField(parity, T.BooleanType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return_memory()
         encode = BlockEncoder(shared.value, threads)
         for batch in batches:
             texts = batch.column(columns.index(text))
@@ -209,6 +210,7 @@ def decode_pieces(tokens: DataFrame, model: bytes, ids: str = "token_ids", text:
     schema = T.StructType([*tokens.select(kept).schema.fields, T.StructField(text, T.StringType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return_memory()
         tokenizer = BlockEncoder(shared.value, threads).tokenizer
         for batch in batches:
             rows = batch.column(kept.index(ids)).to_pylist()

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from motionscope.llm.links import components
 from motionscope.llm.tables import stored
-from motionscope.llm.words import mix, shingle_hashes, text_blocks, word_hashes
+from motionscope.llm.words import mix, return_memory, shingle_hashes, text_blocks, word_hashes
 
 # Shingles known to be frequent; they only settle the order in which a set's shingles are listed.
 FREQUENT = 200_000
@@ -52,6 +52,7 @@ def frequent_shingles(docs: DataFrame, text: str, size: int) -> tuple[np.ndarray
     """The ``FREQUENT`` most frequent of those shingles that are frequent in some block, sorted, and their counts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return_memory()
         for batch in batches:
             for _, block in text_blocks(batch.column(0)):
                 sets = [s for _, s in _sets(block, size)]
@@ -90,6 +91,7 @@ def shingle_sets(docs: DataFrame, key: str, text: str, size: int, percent: int)
     shared = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, text, size))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return_memory()
         frequent, counts = shared.value
         frequent, counts = np.append(frequent, np.uint64(2 ** 64 - 1)), np.append(counts, np.uint64(0))
         for batch in batches:
@@ -127,6 +129,7 @@ def plausible(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (a, b) of set ids whose profiles have enough in common for a link."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return_memory()
         for batch in batches:
             a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint32).reshape(-1, 256) for i in (2, 3))
             common = np.minimum(a, b).sum(1)
@@ -150,6 +153,7 @@ def compared(docs: DataFrame, text: str, size: int, pairs: DataFrame) -> DataFra
     shared = docs.sparkSession.sparkContext.broadcast(bits)
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return_memory()
         for batch in batches:
             found = {}
             for _, s in _sets(batch.column(0), size):
@@ -161,6 +165,7 @@ def compared(docs: DataFrame, text: str, size: int, pairs: DataFrame) -> DataFra
                                              ["set_id", "shingles"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return_memory()
         for batch in batches:
             sizes = []
             for a, b in zip(batch.column(2), batch.column(3)):

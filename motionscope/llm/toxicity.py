@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from motionscope.llm.words import text_blocks
+from motionscope.llm.words import return_memory, text_blocks
 
 # Letters that a sign may stand for.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
@@ -78,6 +78,7 @@ def character_counts(docs: DataFrame, text: str = "text") -> np.ndarray:
     """How often each four-class sequence occurs in all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return_memory()
         total = np.zeros(LM_CELLS, np.int64)
         for batch in batches:
             for _, rows in text_blocks(batch.column(0)):
@@ -223,6 +224,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     shared = spark.sparkContext.broadcast(characters)
 
     def restore(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return_memory()
         restorer = Restorer(shared.value)
         for batch in batches:
             texts = [restorer(t) for t in batch.column(1).to_pylist()]
@@ -231,6 +233,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     restored = sample.select("label", "text").mapInArrow(restore, "label int, text string").persist()
 
     def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return_memory()
         for batch in batches:
             found: list[list[np.ndarray]] = [[], []]
             for y, t in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
@@ -256,6 +259,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     chosen_features = spark.sparkContext.broadcast(features)
 
     def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return_memory()
         table = _feature_table(chosen_features.value)
         for batch in batches:
             rows = [_found(t, table) for t in batch.column(1).to_pylist()]
@@ -306,6 +310,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", sc
     schema = T.StructType([*docs.select(keep).schema.fields, T.StructField(score, T.DoubleType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return_memory()
         m = shared.value
         restorer, table = Restorer(m.characters), _feature_table(m.features)
         for batch in batches:

@@ -38,13 +38,20 @@ _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
 def _power_tables(n: int) -> list[np.ndarray]:
-    """Powers of the base and of its inverse modulo 2^64, for positions below ``n``."""
-    if len(_powers[0]) < n:
-        for k, base in enumerate((_BASE, _INVERSE)):
-            steps = np.full(n, base, np.uint64)
-            steps[0] = 1
-            _powers[k] = np.cumprod(steps, dtype=np.uint64)
-    return _powers
+    """Powers of the base and of its inverse modulo 2^64, for positions below ``n``.
+
+    Only tables for a block's usual size are kept, not those of a very long text.
+    """
+    if len(_powers[0]) >= n:
+        return _powers
+    tables = []
+    for base in (_BASE, _INVERSE):
+        steps = np.full(n, base, np.uint64)
+        steps[0] = 1
+        tables.append(np.cumprod(steps, dtype=np.uint64))
+    if n <= BLOCK_BYTES:
+        _powers[:] = tables
+    return tables
 
 
 def return_memory() -> None:
