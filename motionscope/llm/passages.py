@@ -62,14 +62,15 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
                 .where((F.col("first") < F.col("last")) | F.col("twice")).select("digest", "first"))
     later = units.join(repeated, "digest").where((F.col("rank") > F.col("first")) | F.col("again"))
     in_order = Window.partitionBy("rank", "version").orderBy("unit")
-    runs = later.dropDuplicates(["rank", "version", "unit"]).withColumn("run", F.col("unit") - F.row_number().over(in_order))
-    run = Window.partitionBy("rank", "version", "run")
-    counted = F.sum(F.when(F.col("words") >= UNIT_WORDS, F.col("words")).otherwise(0)).over(run)
-    # Within a run, units of one source in a row have the same difference between their two numbers.
-    source = F.row_number().over(run.orderBy("unit")) - F.row_number().over(
-        Window.partitionBy("rank", "version", "run", "first").orderBy("unit"))
-    return (runs.withColumns({"counted": counted, "part": source}).where(F.col("counted") >= run_words)
-            .groupBy("rank", "version", "run", "first", "part").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    source = F.coalesce(F.col("first") != F.lag("first").over(in_order), F.lit(False)).cast("int")
+    runs = later.dropDuplicates(["rank", "version", "unit"]).withColumns(
+        {"run": F.col("unit") - F.row_number().over(in_order), "source": source}) \
+        .withColumn("source", F.sum("source").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    counted = F.sum(F.when(F.col("words") >= UNIT_WORDS, F.col("words")).otherwise(0))
+    stretches = runs.groupBy("rank", "version", "run", "source").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.min("first").alias("first"), counted.alias("words"))
+    return (stretches.withColumn("words", F.sum("words").over(Window.partitionBy("rank", "version", "run")))
+            .where(F.col("words") >= run_words)
             .select(original_key("rank").alias(key), "version", "start", "end", original_key("first").alias("first_key")))
 
 
