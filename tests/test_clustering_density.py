@@ -198,3 +198,12 @@ def test_label_jobs_give_converged_labellings_on_real_samples(spark):
     per_group = cluster_jobs.kmeans_per_group(spark, root).collect()
     assert len({r["sample_id"] for r in per_group}) == len(per_group)
     assert all(0 <= r["cluster"] < 8 for r in per_group)
+
+
+def test_neighbouring_cells_meet_without_a_broadcast(spark):
+    # Scattered points: every one of the 4000 lies in a cell of its own.
+    cells = spark.range(4000).selectExpr("id * 3 - 6000 AS cx", "id % 7 - 3 AS cy", "-(id % 5) AS cz", "1L AS _cn")
+    pairs = density._cell_pairs(cells.drop("_cn"), cells, [], 0.5, density._cell_side(0.5))
+    assert pairs.where("cx = nx AND cy = ny AND cz = nz").count() == pairs.count() == 4000
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
