@@ -207,3 +207,23 @@ def test_neighbouring_cells_meet_without_a_broadcast(spark):
     assert pairs.where("cx = nx AND cy = ny AND cz = nz").count() == pairs.count() == 4000
     plan = pairs._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_neighbour_counts_compare_only_a_part_of_dense_points(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    held, weight = rng.normal(0, 0.3, (3, 30_000)).round(3), rng.integers(1, 4, 30_000).astype(float)
+    asking = held[:, :400]
+    expected, compare, pairs = density._compared(asking, held, weight, 0.5), density._compared, []
+    monkeypatch.setattr(density, "_compared", lambda a, h, *more: pairs.append(a.shape[1] * h.shape[1]) or compare(a, h, *more))
+    assert (density._weight_within(asking, held, weight, 0.5) == expected).all()
+    assert sum(pairs) < 0.7 * 400 * 30_000
+
+
+def test_neighbour_counts_add_up_over_the_parts_of_a_block(spark, monkeypatch):
+    monkeypatch.setattr(density, "BLOCK_ASKING", 50)
+    monkeypatch.setattr(density, "BLOCK_HELD", 70)
+    xyz = np.random.default_rng(4).normal(0, 0.4, (300, 3)).round(1)
+    got = density.dbscan_noise(_points(spark, xyz), 0.5, 20).collect()
+    dx, dy, dz = np.moveaxis(xyz[:, None] - xyz[None], 2, 0)
+    near = (dx * dx + dy * dy + dz * dz <= 0.25).sum(axis=1)
+    assert {r["sample_id"]: r["n_neighbors"] for r in got} == dict(enumerate(near.tolist()))
