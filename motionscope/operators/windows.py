@@ -22,6 +22,7 @@ from motionscope.schema import AXES, AXIS_COLUMNS, NORMS, SENSORS
 
 WINDOW_MS = 2500
 FREQUENCIES = 63  # multiples of one period per window: 0.4 Hz to 25.2 Hz
+STEP_WINDOWS = 500  # windows measured at once, as spectra take many times the memory of the readings
 WINDOW_KEY = ("participant_id", "device_id", "activity", "window_id")
 FEATURES = ("mean", "sd", "min", "max", "mean_step", "dominant_hz", "spectral_entropy")
 VECTOR_FEATURES = tuple(f"{s}_{f}" for s in SENSORS for f in FEATURES)
@@ -54,6 +55,22 @@ def _sensor_features(time: np.ndarray, value: np.ndarray, window: np.ndarray) ->
     return window[start], {c: pa.array(v, mask=null.get(c)) for c, v in found.items()}
 
 
+def measure_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Features of each sensor of windows that hold their ``readings`` in order of time, ``STEP_WINDOWS`` at once."""
+    for batch in (b.slice(i, STEP_WINDOWS) for b in batches for i in range(0, len(b), STEP_WINDOWS)):
+        lists = batch.column("readings")
+        window = np.repeat(np.arange(len(batch)), pc.list_value_length(lists).to_numpy())
+        time, *sensors = (pc.fill_null(x, np.nan).to_numpy() for x in lists.flatten().flatten())
+        time = time / WINDOW_MS - batch.column("window_id").to_numpy()[window]
+        for sensor, value in zip(SENSORS, sensors):
+            held = ~np.isnan(value)
+            if held.any():
+                row, found = _sensor_features(time[held], value[held], window[held])
+                keys = [batch.column(c).take(pa.array(row)) for c in WINDOW_KEY]
+                yield pa.RecordBatch.from_arrays([*keys, pa.array([sensor] * len(row)), *found.values()],
+                                                 [*WINDOW_KEY, "sensor", "n", *FEATURES])
+
+
 def window_features(samples: DataFrame) -> DataFrame:
     """One row per participant, device, activity, window and sensor with a value.
 
@@ -73,20 +90,7 @@ def window_features(samples: DataFrame) -> DataFrame:
     schema = T.StructType([*(T.StructField(c, T.LongType()) for c in WINDOW_KEY), T.StructField("sensor", T.StringType()),
                            T.StructField("n", T.LongType()), *(T.StructField(c, T.DoubleType()) for c in FEATURES)])
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column("readings")
-            window = np.repeat(np.arange(len(batch)), pc.list_value_length(lists).to_numpy())
-            time, *sensors = (pc.fill_null(x, np.nan).to_numpy() for x in lists.flatten().flatten())
-            time = time / WINDOW_MS - batch.column("window_id").to_numpy()[window]
-            for sensor, value in zip(SENSORS, sensors):
-                held = ~np.isnan(value)
-                if held.any():
-                    row, found = _sensor_features(time[held], value[held], window[held])
-                    keys = [batch.column(c).take(pa.array(row)) for c in WINDOW_KEY]
-                    yield pa.RecordBatch.from_arrays([*keys, pa.array([sensor] * len(row)), *found.values()], schema.names)
-
-    return windows.mapInArrow(measure, schema)
+    return windows.mapInArrow(measure_windows, schema)
 
 
 def feature_vectors(features: DataFrame, keep: Sequence[str] = WINDOW_KEY) -> DataFrame:

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from motionscope.operators import moments, significance, windows
-from motionscope.schema import SAMPLE_COLUMNS, SAMPLE_SCHEMA
+from motionscope.schema import NORMS, SAMPLE_COLUMNS, SAMPLE_SCHEMA
 
 
 def _samples(spark, rows):
@@ -158,3 +160,22 @@ def test_chi_squared_tail_equals_the_integrated_density():
             density = 2 * u ** (df - 1) * np.exp(-u * u / 2) / (2 ** (df / 2) * math.gamma(df / 2))
             assert abs(significance.chi_squared_tail(x, df) - np.trapezoid(density, u)) < 1e-9
     assert significance.chi_squared_tail(0.0, 3) == 1 and significance.chi_squared_tail(1e5, 3) == 0
+
+
+def test_memory_of_spectra_does_not_grow_with_the_batch():
+    def peak(n):
+        # Made-up readings: 128 per window, evenly spaced.
+        times = np.arange(n * 128) * (windows.WINDOW_MS / 128)
+        values = np.sin(times)
+        readings = pa.StructArray.from_arrays([pa.array(v) for v in (times, values, values, values)], ["ts_raw", *NORMS.values()])
+        lists = pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * 128, pa.int32()), readings)
+        keys = [pa.array(np.zeros(n, np.int64))] * 3
+        batch = pa.RecordBatch.from_arrays([*keys, pa.array(np.arange(n)), lists], [*windows.WINDOW_KEY, "readings"])
+        tracemalloc.start()
+        rows = sum(len(b) for b in windows.measure_windows(iter([batch])))
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert rows == 3 * n
+        return most
+
+    assert peak(4 * windows.STEP_WINDOWS) < 1.5 * peak(windows.STEP_WINDOWS)
