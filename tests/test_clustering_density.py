@@ -227,3 +227,9 @@ def test_neighbour_counts_add_up_over_the_parts_of_a_block(spark, monkeypatch):
     dx, dy, dz = np.moveaxis(xyz[:, None] - xyz[None], 2, 0)
     near = (dx * dx + dy * dy + dz * dz <= 0.25).sum(axis=1)
     assert {r["sample_id"]: r["n_neighbors"] for r in got} == dict(enumerate(near.tolist()))
+
+
+def test_grouped_noise_flags_broadcast_no_points(spark):
+    xyz = np.random.default_rng(6).normal(0, 1, (200, 3))
+    flags = density.dbscan_noise(_points(spark, xyz, np.arange(200) % 2), 0.5, 5, by=["g"], count_neighbors=False)
+    assert "Broadcast" not in flags._jdf.queryExecution().executedPlan().toString()
