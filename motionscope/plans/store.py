stream_merge_sample_deliveries: write merged store partitions once

Symptom: every upsert wrote its merged rows to a staging table, read them back and wrote them again to the store.
Evidence: over 1.2 million samples the job read 3,611,680 rows, a third of them from the staging table; 202 CPU seconds per GB of input.
Fix: the merged rows go straight to the store; Spark's dynamic overwrite already writes new partitions aside and swaps them at the end.
Effect: at 1 GB of input CPU 798 -> 459 s, shuffle 2.21 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 2.16 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 268 -> 235 MB; at 6 GB of input CPU 2925 -> 1955 s, shuffle 13.48 -> 13.48 GB, spill 0.00 -> 0.00 GB, read 19.33 -> 12.98 GB, longest task 21 -> 11 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 664 -> 636 s, shuffle 2.21 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 2.16 GB, longest task 13 -> 24 s, peak JVM execution memory of a task 268 -> 235 MB.

@@ -3,12 +3,13 @@
 The sample store holds one row per reading, partitioned by device,
 participant and an hour of the device clock.  An upsert reads only the
 partitions that its rows fall in (a semi-join on the partition columns lets
-Spark prune the rest), keeps the latest-landed row of each reading, stages
-the merged partitions and then replaces exactly those partitions with a
-dynamic overwrite.  The cost of an upsert follows the partitions it
-touches, not the size of the store.  Merging is idempotent, so a retried or
-replayed upsert, even after a failure that replaced only some partitions,
-leaves the same content.
+Spark prune the rest), keeps the latest-landed row of each reading and
+replaces exactly those partitions with a dynamic overwrite.  Spark writes the
+new partitions beside the old ones and swaps them once all tasks are done, so
+the store can be read and replaced in one job.  The cost of an upsert follows
+the partitions it touches, not the size of the store.  Merging is idempotent,
+so a retried or replayed upsert, even after a failure that replaced only some
+partitions, leaves the same content.
 
 Small complete results of streaming queries are written as numbered
 snapshots ``v=<n>`` marked complete by a ``_COMMITTED`` file; readers take
@@ -27,7 +28,6 @@ from pyspark.sql import types as T
 
 from motionscope.operators.readings import latest_per_reading
 from motionscope.schema import READING_KEY, SAMPLE_SCHEMA
-from motionscope.session import new_work_dir
 
 MARKER = "_COMMITTED"
 
@@ -123,13 +123,9 @@ def upsert_readings(spark: SparkSession, store: str, updates: DataFrame, key: Se
         if current is not None:
             rows = rows.unionByName(current.select(*rows.columns))
     merged = latest_per_reading(rows, key, STORE_SCHEMA.names)
-    staged = new_work_dir(spark, "store_upsert")
     # One task per partition: an hour of one device's clock is bounded by its sampling rate.
-    merged.repartition(*parts).write.mode("errorifexists").partitionBy(*parts).parquet(staged)
-    (spark.read.schema(STORE_SCHEMA).parquet(staged).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(store))
-    fs, staged_path = _fs_and_path(spark, staged)
-    fs.delete(staged_path, True)
+    (merged.repartition(*parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*parts).parquet(store))
 
 
 def mark_committed(spark: SparkSession, folder: str) -> None:

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from motionscope.operators import features, outliers, readings
@@ -120,6 +121,22 @@ def test_upsert_leaves_no_staged_copy(spark, scratch_dir):
     assert staged() == before
 
 
+def test_upsert_writes_merged_rows_once(spark, scratch_dir, monkeypatch):
+    written, parquet = [], DataFrameWriter.parquet
+
+    def recorded(self, path, *args, **kwargs):
+        written.append(path)
+        parquet(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    store = os.path.join(scratch_dir, "store")
+    for batch in ([_sample(1, 10, 1.0), _sample(2, 20, None)], [_sample(3, 10, 3.0), _sample(4, 30, NAN), _sample(4, 30, NAN)], []):
+        upsert_readings(spark, store, spark.createDataFrame(batch, SAMPLE_SCHEMA))
+    assert written == [store] * 3
+    got = {r["ts_raw"]: (r["sample_id"], str(r["acc_x"])) for r in read_store(spark, store).collect()}
+    assert got == {10.0: (3, "3.0"), 20.0: (2, "None"), 30.0: (4, "nan")}
+
+
 def _land(spark, source, folder, parts):
     """Split a sample table into ``parts`` landing files, in sample-id order."""
     df = spark.read.parquet(source).repartitionByRange(parts, "sample_id")
