@@ -233,3 +233,31 @@ def test_grouped_noise_flags_broadcast_no_points(spark):
     xyz = np.random.default_rng(6).normal(0, 1, (200, 3))
     flags = density.dbscan_noise(_points(spark, xyz, np.arange(200) % 2), 0.5, 5, by=["g"], count_neighbors=False)
     assert "Broadcast" not in flags._jdf.queryExecution().executedPlan().toString()
+
+
+def test_points_are_shuffled_by_cell_only_once(spark, monkeypatch):
+    plans, write = [], density.checkpoint_small
+
+    def recorded(df):
+        df.collect()  # adaptive execution settles the plan
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df)
+
+    monkeypatch.setattr(density, "checkpoint_small", recorded)
+    xyz = np.random.default_rng(8).normal(0, 0.3, (200, 3))
+    density.dbscan_noise(_points(spark, xyz, np.arange(200) % 2), 0.5, 5, by=["g"], count_neighbors=False)
+    # The points of dense cells are taken as they were cached, without another exchange.
+    joined, cached, _ = plans[0].partition("InMemoryRelation")
+    assert cached and "LeftSemi" in joined and "Exchange" not in joined
+
+
+def test_grouped_noise_flags_of_odd_rows(spark):
+    schema = "sample_id long, g long, x double, y double, z double"
+    dense = [(i, 1, 0.01 * i, 0.0, 0.0) for i in range(5)]
+    rows = [*dense, dense[0], (10, 1, 0.45, 0.0, 0.0), (11, 1, 9.0, 0.0, 0.0), (11, 1, 9.0, 0.0, 0.0), (12, None, 0.0, 0.0, 0.0)]
+    found = density.dbscan_noise(spark.createDataFrame(rows, schema), 0.5, 5, by=["g"], count_neighbors=False)
+    # Rows without a group are left out, and a repeated row comes twice only where its cell is dense.
+    assert sorted((r["sample_id"], r["g"], r["is_core"], r["is_outlier"]) for r in found.collect()) == [
+        (0, 1, True, False), *((i, 1, True, False) for i in range(5)), (10, 1, True, False), (11, 1, False, True)]
+    empty = density.dbscan_noise(spark.createDataFrame([], schema), 0.5, 5, by=["g"], count_neighbors=False)
+    assert empty.columns == found.columns and empty.isEmpty()
