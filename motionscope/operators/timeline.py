@@ -72,16 +72,18 @@ def interpolate(rows: DataFrame, by: Sequence[str], known: Mapping[str, Sequence
     """
     by = list(by)
     here = [*by, "stretch"]
-    held = rows.withColumns({f"_{k}": F.when(F.col(k), F.struct("ts_raw", *cols)) for k, cols in known.items()})
+    values = {f"_{k}": F.when(F.col(k), F.struct("ts_raw", *cols)) for k, cols in known.items()}
     # The last known row of all stretches before, and the first of all after.
-    edges = held.groupBy(*here).agg(*(end(f"_{k}").alias(f"{name}_{k}") for k in known
-                                      for end, name in ((F.max, "_last"), (F.min, "_first"))))
+    edges = rows.withColumns(values).groupBy(*here).agg(*(end(f"_{k}").alias(f"{name}_{k}") for k in known
+                                                          for end, name in ((F.max, "_last"), (F.min, "_first"))))
     sides = (("_last", "_before", F.col("stretch").asc(), F.col("ts_raw").asc()),
              ("_first", "_after", F.col("stretch").desc(), F.col("ts_raw").desc()))
     outside = edges.select(*here, *(
         F.last(f"{end}_{k}", ignorenulls=True).over(
             Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)).alias(f"{side}_{k}")
         for end, side, order, _ in sides for k in known))
+    # Values are put together after the shuffle and replace the columns they hold, so none is moved or sorted twice.
+    held = rows.repartition(*here).withColumns(values).drop(*(c for cols in known.values() for c in cols))
     inside = held.withColumns({f"_in{side}_{k}": F.last(f"_{k}", ignorenulls=True).over(
         Window.partitionBy(*here).orderBy(order).rowsBetween(Window.unboundedPreceding, 0))
         for _, side, _, order in sides for k in known})
@@ -92,7 +94,8 @@ def interpolate(rows: DataFrame, by: Sequence[str], known: Mapping[str, Sequence
         share = (F.col("ts_raw") - before["ts_raw"]) / (after["ts_raw"] - before["ts_raw"])
         for c in cols:
             between = before[c] + (after[c] - before[c]) * share
-            filled[c] = F.when(F.col(k), F.col(c)).when(before.isNull(), after[c]).when(after.isNull(), before[c]).otherwise(between)
+            filled[c] = F.when(F.col(k), F.col(f"_{k}")[c]).when(before.isNull(), after[c]) \
+                .when(after.isNull(), before[c]).otherwise(between)
     return joined.withColumns(filled).select(*rows.columns)
 
 

@@ -43,6 +43,24 @@ def test_interpolation_reaches_over_stretches_without_known_values(spark):
     assert found[2, 5.0] is None
 
 
+def test_interpolation_moves_each_value_once(spark):
+    rows = _rows(spark, [(1, 5.0, 1.0, True), (1, 6.0, 1.0, False)], "p long, ts_raw double, v double, ok boolean")
+    plan = timeline.interpolate(rows, ["p"], {"ok": ["v"]})._jdf.queryExecution().optimizedPlan().toString()
+    # Windows sort what stands between them and the shuffle: values as structs, made after it.
+    between, _, shuffled = plan.partition("InMemoryRelation")[0].partition("RepartitionByExpression")
+    assert "struct(ts_raw" in between and shuffled and "struct(ts_raw" not in shuffled
+
+
+def test_interpolation_of_odd_rows(spark):
+    rows = [(1, 10.0, None, 1.0, True), (1, 20.0, 5.0, 2.0, False), (1, 30.0, 3.0, float("nan"), True), (1, 40.0, 9.0, 9.0, None),
+            (1, 70_000.0, 7.0, 7.0, False), (2, 10.0, 4.0, -0.0, True), (None, 10.0, 1.0, 1.0, True)]
+    found = timeline.interpolate(_rows(spark, rows, "p long, ts_raw double, v double, w double, ok boolean"), ["p"], {"ok": ["v", "w"]})
+    # Known values stay as they are, null or not; rows of no recording are left out.
+    assert sorted((r["p"], r["ts_raw"], str(r["v"]), str(r["w"]), r["ok"]) for r in found.collect()) == [
+        (1, 10.0, "None", "1.0", True), (1, 20.0, "None", "nan", False), (1, 30.0, "3.0", "nan", True), (1, 40.0, "3.0", "nan", None),
+        (1, 70_000.0, "3.0", "nan", False), (2, 10.0, "4.0", "-0.0", True)]
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_repaired_table_equals_interpolation_of_whole_recordings(spark, scratch_dir, folder):
     root = data_root(folder)
